@@ -58,12 +58,13 @@ def _cumulative_counts(comp: DataFrame, descending: bool, num_partitions: int |
     return local.join(offsets, [_G, _P]).withColumn("_cum", F.col("_off") + F.col("_local"))
 
 
-def _compact(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+def _compact(df: DataFrame, keys: Sequence[str], value: Column, weight: Column | None = None) -> DataFrame:
+    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     return (
-        df.select(F.struct(*[F.col(k) for k in keys]).alias(_G), value.alias(_V))
-        .where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
+        df.select(F.struct(*[F.col(k) for k in keys]).alias(_G), value.alias(_V), w.alias(_C))
+        .where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)) & (F.col(_C) > 0))
         .groupBy(_G, _V)
-        .agg(F.count(F.lit(1)).alias(_C))
+        .agg(F.sum(_C).alias(_C))
     )
 
 
@@ -74,16 +75,22 @@ def exact_median(
     out: str = "median",
     count_out: str = "n_values",
     num_partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact interpolated median of ``value`` per group of ``keys``.
 
+    ``weight`` names a count column: each input row then stands for that many
+    copies of its value, so pre-aggregated counts give the same median as the
+    rows they summarise.
+
     Returns one row per group with at least one non-null value: the key
     columns, ``count_out`` (non-null values, duplicates counted) and ``out``.
     Nulls and NaN are skipped; an even count takes the mean of the two middle
     values, computed as ``0.5 * low + 0.5 * high`` like Spark's ``median``.
     """
     v = F.col(value) if isinstance(value, str) else value
-    cum = _cumulative_counts(_compact(df, keys, v.cast("double")), False, num_partitions)
+    w = F.col(weight) if weight else None
+    cum = _cumulative_counts(_compact(df, keys, v.cast("double"), w), False, num_partitions)
     r1 = F.floor((F.col("_n") + 1) / 2)
     r2 = F.floor(F.col("_n") / 2) + 1
     first = F.col("_cum") - F.col(_C) + 1
