@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelbeam.functions.growth import label_of
 from panelbeam.functions.numbers import parse_number, truncate_period
-from panelbeam.functions.text import clean_id, is_null_token, null_tokens_to_null
+from panelbeam.functions.text import clean_id, is_null_token
 from panelbeam.operators.reshape import unpivot_periods
 from panelbeam.sources.tables import ORDER_COL
 from panelbeam.spec import CATALOGUE, ID_COLUMNS
@@ -82,14 +82,14 @@ def label_codes(
     return df.withColumn(out, label_of(F.col(col), catalogue))
 
 
-def typed_wide_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
-    """Typed long panel from a wide extract, before any fill.
+def unpivot_typed(raw: DataFrame, null_text: str | None = None) -> DataFrame:
+    """Every cell of a wide extract as a typed row, missing ids included.
 
     Ids are cleaned (tokens to null, outer space trimmed), every period
-    column becomes one row with ``year`` and the parsed ``value``, free-text
-    columns are dropped, and rows with a null name or code are removed.
-    Null values and duplicate rows are kept. ``raw_value`` keeps the cell
-    text; ``_ord`` (file order) is carried when present.
+    column becomes one row with ``year`` and the parsed ``value``, and free
+    text columns are dropped. ``raw_value`` keeps the cell text as stored;
+    ``_ord`` (file order) is carried when present. Ids are cleaned on the
+    wide rows, before the unpivot multiplies them.
     """
     keep = [ORDER_COL] if ORDER_COL in raw.columns else []
     ids = raw.select(
@@ -97,13 +97,22 @@ def typed_wide_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
         *[c for c in raw.columns if c not in ID_COLUMNS],
     )
     long = unpivot_periods(ids, ID_COLUMNS, "year_text", "raw_value", keep=keep)
-    typed = long.select(
+    return long.select(
         *ID_COLUMNS,
         F.col("year_text").cast("int").alias("year"),
-        parse_number(null_tokens_to_null(F.col("raw_value"))).alias("value"),
+        parse_number(F.col("raw_value")).alias("value"),
         "raw_value",
         *keep,
     )
+
+
+def typed_wide_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
+    """Typed long panel from a wide extract, before any fill.
+
+    ``unpivot_typed`` without the rows whose name or code is missing. Null
+    values and duplicate rows are kept.
+    """
+    typed = unpivot_typed(raw, null_text)
     return typed.where(F.col("country_name").isNotNull() & F.col("indicator_code").isNotNull())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelbeam.functions.growth import absolute_growth, label_of, percent_growth
 from panelbeam.operators.order_stats import competition_rank
+from panelbeam.session import materialize
 from panelbeam.spec import CATALOGUE, EDUCATION, PanelSpec
 
 
@@ -117,6 +118,8 @@ def growth_summary(
     summary = add_growth(series_endpoints(clean, spec))
     if catalogue is not None:
         summary = summary.withColumn("indicator_label", label_of(F.col(spec.indicator), catalogue))
+    # One row per series: stored once so ranking and output read it, not the panel.
+    summary = materialize(summary, "summary")
     ranked = rank_within(summary, [spec.indicator], "pct_growth", "growth_rank")
     cols = [*spec.series, "first_period", "last_period", "first_value", "last_value", "abs_growth", "pct_growth"]
     if catalogue is not None:

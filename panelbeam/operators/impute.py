@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelbeam.operators.order_stats import exact_median
+from panelbeam.session import materialize
+from panelbeam.sources.tables import ORDER_COL
 from panelbeam.spec import EDUCATION, PanelSpec
 
 OBSERVED = "observed"
@@ -87,23 +89,65 @@ def fill_gaps(df: DataFrame, spec: PanelSpec = EDUCATION, track: str | None = No
 
 @dataclass
 class TwoStepFill:
-    """Both median steps computed from counts per (cell, value).
-
-    ``cell_counts`` holds, for every (entity, indicator, period, value) with
-    the value possibly null, how many rows carry it. Everything else is
-    derived from it: the step-A medians per series, the step-B medians per
-    cross-section (observed values plus step-A fills, each with its row
-    count), and fill counts for reports. The panel itself is aggregated once,
-    with map-side partial aggregation, instead of being joined row by row.
+    """Both median steps, and keep-first, from one aggregate of the panel.
+
+    ``cell_values`` groups the typed rows once by (entity, indicator, period,
+    value), the value possibly null, keeping the row count and the first row
+    by ``order_by`` of every group. That table is written once to the shared
+    checkpoint folder; everything else reads it: the step-A medians per
+    series, the step-B medians per cross-section (observed values plus step-A
+    fills, each with its row count), the first row per cell, and fill counts
+    for reports. The raw panel is read a single time, and copies of a row are
+    reduced by the map-side partial aggregate before any shuffle.
     """
 
     typed: DataFrame
     spec: PanelSpec = EDUCATION
+    order_by: str | None = ORDER_COL
+
+    @cached_property
+    def carried(self) -> list[str]:
+        s = self.spec
+        return [c for c in self.typed.columns if c not in (*s.cell, s.value, self.order_by)]
+
+    @cached_property
+    def cell_values(self) -> DataFrame:
+        s = self.spec
+        row = F.struct(*[F.col(c) for c in self.carried])
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        if self.order_by and self.order_by in self.typed.columns:
+            aggs.append(F.min(self.order_by).alias("_ord"))
+            if self.carried:
+                aggs.append(F.min_by(row, F.col(self.order_by)).alias("_first"))
+        elif self.carried:
+            aggs.append(F.min(row).alias("_first"))
+        return materialize(self.typed.groupBy(*s.cell, s.value).agg(*aggs), "cells")
 
     @cached_property
     def cell_counts(self) -> DataFrame:
         s = self.spec
-        return self.typed.groupBy(*s.cell, s.value).agg(F.count(F.lit(1)).alias("_n"))
+        return self.cell_values.select(*s.cell, s.value, "_n")
+
+    def first_rows(self) -> DataFrame:
+        """The first row per cell (by ``order_by``), with the typed columns.
+
+        Without an order column the smallest row is kept, which is still
+        deterministic.
+        """
+        s = self.spec
+        cv = self.cell_values
+        row = F.struct(F.col(s.value), F.col("_first")) if self.carried else F.struct(F.col(s.value))
+        pick = F.min_by(row, F.col("_ord")) if "_ord" in cv.columns else F.min(row)
+        kept = cv.groupBy(*s.cell).agg(pick.alias("_r"))
+        cols = []
+        for c in self.typed.columns:
+            if c in s.cell:
+                cols.append(F.col(c))
+            elif c == s.value:
+                cols.append(F.col("_r").getField(s.value).alias(c))
+            elif c in self.carried:
+                cols.append(F.col("_r").getField("_first").getField(c).alias(c))
+        return kept.select(*cols)
 
     @cached_property
     def series_medians(self) -> DataFrame:

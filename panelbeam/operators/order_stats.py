@@ -3,21 +3,29 @@
 A window such as ``median(v).over(Window.partitionBy(g))`` sends every row of
 a group to one task. In an indicator panel one cross-section (a widely
 reported indicator in one year) or one series repeated many times can hold a
-large share of all rows, so both operators here follow the same plan instead:
-
-1. Compact: ``groupBy(g, v).count()``. Copies collapse in the map-side
-   partial aggregate, and each (group, value) pair becomes one row.
-2. Range-partition the compacted rows by (g, v). Because every (g, v) is a
-   single row, no partition can be larger than the range split makes it,
-   however large one group is. The partition number is stored as a column
-   and the result is checkpointed, so later stages read fixed blocks.
-3. Within each (group, partition) block, a window computes running counts;
-   the block holds at most one partition's rows.
-4. Per group, block totals are prefix-summed over partition numbers (at most
-   one row per partition per group) to give each block its offset.
-
-Offset plus running count is the exact cumulative count of every distinct
-value in its group, from which the median or a rank follows directly.
+large share of all rows, so both operators here follow one plan instead:
+
+1. Compact: ``groupBy(g, v)`` with a summed count. Copies collapse in the
+   map-side partial aggregate; each (group, value) becomes one row, and the
+   shuffle is keyed by the value too, so a hot group spreads over tasks.
+2. Bucket: a group with more than ``max_block`` distinct values is cut into
+   value ranges at ``percentile_approx`` bounds computed over its distinct
+   values (a mergeable sketch of bounded size). Smaller groups are one
+   bucket. Buckets are derived from the data, not from partition numbers,
+   so every stage and every retry sees the same blocks.
+3. Within each (group, bucket), a window computes running counts over at
+   most about one bucket of distinct values.
+4. Per group, bucket totals are prefix-summed (one row per bucket) to give
+   each bucket its offset.
+
+Offset plus running count is the exact number of rows ordered at or before
+each distinct value, from which the median or a rank follows directly. The
+sketch only decides where buckets are cut, never a result.
+
+The result tables (one row per group, or per distinct score) are small
+next to their input and are written to the shared checkpoint folder.
+Plans that nest medians (step B reads step A, ranks read both) then refer to
+stored leaves instead of repeating every branch of the input plan.
 """
 
 from __future__ import annotations
@@ -27,45 +35,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelbeam.session import reliable_checkpoint
+from panelbeam.session import materialize
 
-_G = "_g"
 _V = "_v"
 _C = "_c"
-_P = "_p"
+_B = "_b"
 
+# Groups with more distinct values than this are cut into buckets.
+MAX_BLOCK = 100_000
+# Number of value ranges a large group is cut into.
+BUCKETS = 1024
 
-def _cumulative_counts(comp: DataFrame, descending: bool, num_partitions: int | None) -> DataFrame:
-    """Add ``_cum``: rows of the group ordered at or before each distinct value."""
-    order: Column = F.col(_V).desc() if descending else F.col(_V).asc()
-    if num_partitions:
-        part = comp.repartitionByRange(num_partitions, F.col(_G), order)
+
+def _compact(df: DataFrame, keys: Sequence[str], value: Column, weight: Column | None = None) -> DataFrame:
+    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    return (
+        df.select(*[F.col(k) for k in keys], value.alias(_V), w.alias(_C))
+        .where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)) & (F.col(_C) > 0))
+        .groupBy(*keys, _V)
+        .agg(F.sum(_C).alias(_C))
+    )
+
+
+def _large_groups(comp: DataFrame, keys: Sequence[str], max_block: int) -> DataFrame | None:
+    """Groups with more than ``max_block`` distinct values, or None if there are none.
+
+    The check is one aggregate over the compacted rows; most panels have no
+    such group and then take the plan without bucketing joins.
+    """
+    large = comp.groupBy(*keys).count().where(F.col("count") > max_block).select(*keys)
+    return None if large.isEmpty() else large
+
+
+def _bucketed(
+    comp: DataFrame, keys: Sequence[str], descending: bool, max_block: int, buckets: int
+) -> DataFrame | None:
+    """Add ``_b``, the value range of each row within its group; None if no group is large."""
+    large = _large_groups(comp, keys, max_block)
+    if large is None:
+        return None
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = (
+        comp.join(large, list(keys), "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(_V, cuts, 10 * buckets).alias("_bounds"))
+    )
+    tagged = comp.join(bounds, list(keys), "left")
+    v = F.col(_V)
+    if descending:
+        bucket = F.size(F.filter("_bounds", lambda b: b > v))
     else:
-        part = comp.repartitionByRange(F.col(_G), order)
-    blocks = reliable_checkpoint(part.withColumn(_P, F.spark_partition_id()))
+        bucket = F.size(F.filter("_bounds", lambda b: b < v))
+    return tagged.select(*keys, _V, _C, F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(bucket).alias(_B))
 
-    within = Window.partitionBy(_G, _P).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = blocks.withColumn("_local", F.sum(_C).over(within))
 
-    earlier = Window.partitionBy(_G).orderBy(_P).rowsBetween(Window.unboundedPreceding, -1)
+def _cumulative_counts(
+    comp: DataFrame, keys: Sequence[str], descending: bool, max_block: int, buckets: int
+) -> DataFrame:
+    """Add ``_cum`` (rows of the group ordered at or before each value) and ``_n``."""
+    order: Column = F.col(_V).desc() if descending else F.col(_V).asc()
+    blocks = _bucketed(comp, keys, descending, max_block, buckets)
+    if blocks is None:
+        # Every group fits one block: one window per group, no offsets needed.
+        running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return comp.withColumns(
+            {"_cum": F.sum(_C).over(running), "_n": F.sum(_C).over(Window.partitionBy(*keys))}
+        )
+    within = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = blocks.withColumn("_local", F.sum(_C).over(within))
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        blocks.groupBy(_G, _P)
+        blocks.groupBy(*keys, _B)
         .agg(F.sum(_C).alias("_bc"))
         .withColumn("_off", F.coalesce(F.sum("_bc").over(earlier), F.lit(0)))
-        .withColumn("_n", F.sum("_bc").over(Window.partitionBy(_G)))
+        .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*keys)))
         .drop("_bc")
     )
-    return local.join(offsets, [_G, _P]).withColumn("_cum", F.col("_off") + F.col("_local"))
-
-
-def _compact(df: DataFrame, keys: Sequence[str], value: Column, weight: Column | None = None) -> DataFrame:
-    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    return (
-        df.select(F.struct(*[F.col(k) for k in keys]).alias(_G), value.alias(_V), w.alias(_C))
-        .where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)) & (F.col(_C) > 0))
-        .groupBy(_G, _V)
-        .agg(F.sum(_C).alias(_C))
-    )
+    return local.join(offsets, [*keys, _B]).withColumn("_cum", F.col("_off") + F.col("_local"))
 
 
 def exact_median(
@@ -74,32 +120,33 @@ def exact_median(
     value: str | Column,
     out: str = "median",
     count_out: str = "n_values",
-    num_partitions: int | None = None,
     weight: str | None = None,
+    max_block: int = MAX_BLOCK,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Exact interpolated median of ``value`` per group of ``keys``.
 
-    ``weight`` names a count column: each input row then stands for that many
-    copies of its value, so pre-aggregated counts give the same median as the
-    rows they summarise.
-
     Returns one row per group with at least one non-null value: the key
     columns, ``count_out`` (non-null values, duplicates counted) and ``out``.
     Nulls and NaN are skipped; an even count takes the mean of the two middle
     values, computed as ``0.5 * low + 0.5 * high`` like Spark's ``median``.
+    ``weight`` names a count column: each input row then stands for that many
+    copies of its value, so pre-aggregated counts give the same median as the
+    rows they summarise. Group keys are compared with null-safe equality.
     """
     v = F.col(value) if isinstance(value, str) else value
     w = F.col(weight) if weight else None
-    cum = _cumulative_counts(_compact(df, keys, v.cast("double"), w), False, num_partitions)
+    comp = _compact(df, keys, v.cast("double"), w)
+    cum = _cumulative_counts(comp, keys, False, max_block, buckets)
     r1 = F.floor((F.col("_n") + 1) / 2)
     r2 = F.floor(F.col("_n") / 2) + 1
     first = F.col("_cum") - F.col(_C) + 1
     picked = cum.where((first <= r2) & (F.col("_cum") >= r1))
-    med = picked.groupBy(_G).agg(
+    med = picked.groupBy(*keys).agg(
         F.max("_n").alias(count_out),
         (F.lit(0.5) * F.min(_V) + F.lit(0.5) * F.max(_V)).alias(out),
     )
-    return med.select(*[F.col(f"{_G}.{k}").alias(k) for k in keys], count_out, out)
+    return materialize(med, "medians")
 
 
 def competition_rank(
@@ -107,22 +154,19 @@ def competition_rank(
     group: Sequence[str],
     score: str,
     out: str = "rank",
-    num_partitions: int | None = None,
+    max_block: int = MAX_BLOCK,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Add a descending competition rank of ``score`` within ``group``.
 
     The rank is 1 plus the number of rows of the group with a strictly greater
-    score, so ties share a rank and leave a gap (1, 1, 3). A null score gets a
-    null rank. Every input row is returned once with the new column.
+    score, so ties share a rank and leave a gap (1, 1, 3), compared as exact
+    doubles. A null score gets a null rank. Every input row is returned once.
     """
     comp = _compact(df, group, F.col(score).cast("double"))
-    cum = _cumulative_counts(comp, True, num_partitions)
-    ranks = cum.select(
-        F.col(_G),
-        F.col(_V),
-        (F.col("_cum") - F.col(_C) + 1).cast("long").alias(out),
-    )
-    keyed = df.withColumn(_G, F.struct(*[F.col(k) for k in group])).withColumn(
-        _V, F.col(score).cast("double")
-    )
-    return keyed.join(ranks, [_G, _V], "left").drop(_G, _V)
+    cum = _cumulative_counts(comp, group, True, max_block, buckets)
+    ranks = materialize(cum.select(*group, _V, (F.col("_cum") - F.col(_C) + 1).cast("long").alias(out)), "ranks")
+    keyed = df.withColumn(_V, F.col(score).cast("double"))
+    cond = [keyed[k].eqNullSafe(ranks[k]) for k in group] + [keyed[_V] == ranks[_V]]
+    joined = keyed.join(ranks, cond, "left")
+    return joined.select(*[keyed[c] for c in df.columns], ranks[out])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelbeam.operators.clean import typed_long_panel, typed_wide_panel
-from panelbeam.operators.dedup import dedup_keep_first
 from panelbeam.operators.impute import TwoStepFill
 from panelbeam.operators.reshape import is_wide, rename_columns
 from panelbeam.sources.tables import ORDER_COL
@@ -29,9 +28,8 @@ def clean_typed(
     kept rows are joined to the medians.
     """
     typed = typed.drop("raw_value")
-    fill = TwoStepFill(typed, spec)
-    first_rows = dedup_keep_first(typed, spec.cell, order_by)
-    return fill.fill(first_rows, track).where(F.col(spec.value).isNotNull())
+    fill = TwoStepFill(typed, spec, order_by)
+    return fill.fill(fill.first_rows(), track).where(F.col(spec.value).isNotNull())
 
 
 def _column_order(df: DataFrame, extra_last: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from panelbeam.operators.clean import label_codes, select_codes
 from panelbeam.operators.growth import growth_summary, preview
 from panelbeam.plans.cleaning import clean_extract
 from panelbeam.sources.csv import csv_scan, csv_sink
-from panelbeam.sources.tables import parquet_order
+from panelbeam.sources.tables import spread, with_parquet_order
 from panelbeam.spec import CATALOGUE, EDUCATION, REPORT_HEADERS
 
 SUMMARY_SCHEMA = (
@@ -58,13 +58,13 @@ def read_extract(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     """
     kind = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if kind == "csv":
-        return csv_scan(spark, path, with_order=True)
+        return spread(csv_scan(spark, path, with_order=True))
     df = spark.read.parquet(path)
     if len(set(df.columns)) != len(df.columns):
         raise ValueError(f"repeated column names in {path}")
     non_text = [f.name for f in df.schema.fields if f.dataType.simpleString() != "string"]
     cols = [F.col(c).cast("string").alias(c) if c in non_text else F.col(c) for c in df.columns]
-    return df.select(*cols, parquet_order())
+    return spread(with_parquet_order(df.select(*cols)))
 
 
 def run_growth_report(

@@ -37,19 +37,20 @@ def test_exact_median_matches_pandas(spark):
         assert abs(med - row["median"]) <= 1e-12 * max(1.0, abs(row["median"]))
 
 
-def test_exact_median_many_partitions(spark):
-    rows = [("x", i % 2, float(i % 37)) for i in range(2000)]
+def test_exact_median_bucketed_groups(spark):
+    # Groups above max_block distinct values are cut into value ranges.
+    rows = [("x", i % 2, float(i % 37)) for i in range(2000)] + [("y", 0, float(i) / 7) for i in range(333)]
     df = spark.createDataFrame(rows, "a string, b int, v double")
-    got = {r.b: r.median for r in exact_median(df, ["a", "b"], "v", num_partitions=13).collect()}
+    got = {(r.a, r.b): r.median for r in exact_median(df, ["a", "b"], "v", max_block=5, buckets=6).collect()}
     pdf = pd.DataFrame(rows, columns=["a", "b", "v"])
-    want = pdf.groupby("b")["v"].median().to_dict()
+    want = pdf.groupby(["a", "b"])["v"].median().to_dict()
     assert got == want
 
 
 def test_competition_rank_matches_pandas(spark):
     rows = _rows(2)
     df = spark.createDataFrame(rows, "a string, b int, v double").withColumn("id", F.monotonically_increasing_id())
-    ranked = competition_rank(df, ["a"], "v", out="r", num_partitions=7).toPandas()
+    ranked = competition_rank(df, ["a"], "v", out="r", max_block=4, buckets=5).toPandas()
     assert len(ranked) == len(rows)
     pdf = df.toPandas()
     pdf["want"] = pdf.groupby("a")["v"].rank(method="min", ascending=False)
