@@ -82,20 +82,24 @@ def label_codes(
     return df.withColumn(out, label_of(F.col(col), catalogue))
 
 
-def unpivot_typed(raw: DataFrame, null_text: str | None = None) -> DataFrame:
+def unpivot_typed(raw: DataFrame, null_text: str | None = None, codes: Iterable[str] | None = None) -> DataFrame:
     """Every cell of a wide extract as a typed row, missing ids included.
 
     Ids are cleaned (tokens to null, outer space trimmed), every period
     column becomes one row with ``year`` and the parsed ``value``, and free
     text columns are dropped. ``raw_value`` keeps the cell text as stored;
     ``_ord`` (file order) is carried when present. Ids are cleaned on the
-    wide rows, before the unpivot multiplies them.
+    wide rows, before the unpivot multiplies them. With ``codes`` only rows
+    whose cleaned indicator code is one of them are kept, also before the
+    unpivot.
     """
     keep = [ORDER_COL] if ORDER_COL in raw.columns else []
     ids = raw.select(
         *[clean_id(F.col(c), null_text).alias(c) for c in ID_COLUMNS],
         *[c for c in raw.columns if c not in ID_COLUMNS],
     )
+    if codes is not None:
+        ids = ids.where(F.col("indicator_code").isin(*list(codes)))
     long = unpivot_periods(ids, ID_COLUMNS, "year_text", "raw_value", keep=keep)
     return long.select(
         *ID_COLUMNS,
@@ -106,22 +110,23 @@ def unpivot_typed(raw: DataFrame, null_text: str | None = None) -> DataFrame:
     )
 
 
-def typed_wide_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
+def typed_wide_panel(raw: DataFrame, null_text: str | None = None, codes: Iterable[str] | None = None) -> DataFrame:
     """Typed long panel from a wide extract, before any fill.
 
     ``unpivot_typed`` without the rows whose name or code is missing. Null
     values and duplicate rows are kept.
     """
-    typed = unpivot_typed(raw, null_text)
+    typed = unpivot_typed(raw, null_text, codes)
     return typed.where(F.col("country_name").isNotNull() & F.col("indicator_code").isNotNull())
 
 
-def typed_long_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
+def typed_long_panel(raw: DataFrame, null_text: str | None = None, codes: Iterable[str] | None = None) -> DataFrame:
     """Typed long panel from the release feed, before any fill.
 
     ``year_text`` is parsed as a number and truncated toward zero, and
     ``value_text`` parsed as a number. Rows with a null name, code or year
     are dropped; null values, duplicates and the other columns are kept.
+    With ``codes`` only rows whose cleaned indicator code is listed are kept.
     """
     extra = [c for c in raw.columns if c not in (*ID_COLUMNS, "year_text", "value_text")]
     typed = raw.select(
@@ -130,6 +135,7 @@ def typed_long_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
         parse_number(F.col("value_text")).alias("value"),
         *extra,
     )
-    return typed.where(
+    typed = typed.where(
         F.col("country_name").isNotNull() & F.col("indicator_code").isNotNull() & F.col("year").isNotNull()
     )
+    return typed if codes is None else typed.where(F.col("indicator_code").isin(*list(codes)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def _column_order(df: DataFrame, extra_last: bool = True) -> DataFrame:
     return df.select(*base, *rest) if extra_last else df.select(*base)
 
 
-def clean_wide_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
+def clean_wide_panel(raw: DataFrame, null_text: str | None = None, codes: Iterable[str] | None = None) -> DataFrame:
     """Wide extract to a clean long panel, one row per country, indicator and year.
 
     Null tokens become missing, ids are trimmed of Unicode white space (rows
@@ -47,21 +49,28 @@ def clean_wide_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
     parsed value, gaps are filled with the two-step median, unfillable cells
     are dropped and the first row per cell in file order is kept. Pass the
     extract with its file-order column (``read_table(..., with_order=True)``).
+
+    ``codes`` restricts cleaning to those indicator codes (compared after
+    trimming). Every median and the keep-first step are grouped by indicator,
+    so this equals cleaning everything and filtering afterwards, but the
+    filter runs before the unpivot instead of after the stages.
     """
-    return _column_order(clean_typed(typed_wide_panel(raw, null_text)))
+    return _column_order(clean_typed(typed_wide_panel(raw, null_text, codes)))
 
 
-def clean_long_panel(raw: DataFrame, null_text: str | None = None) -> DataFrame:
+def clean_long_panel(raw: DataFrame, null_text: str | None = None, codes: Iterable[str] | None = None) -> DataFrame:
     """Release feed to a clean long panel, keeping ``source`` and ``loaded_at``.
 
     As ``clean_wide_panel``, with the year parsed from ``year_text`` and
     truncated toward zero. First means file order, not load time, so a later
     revision of a cell counts in the medians but never replaces the first row.
+    ``codes`` restricts cleaning to those indicator codes, as in
+    ``clean_wide_panel``.
     """
-    return _column_order(clean_typed(typed_long_panel(raw, null_text)))
+    return _column_order(clean_typed(typed_long_panel(raw, null_text, codes)))
 
 
-def clean_extract(raw: DataFrame, null_text: str | None = None) -> DataFrame:
+def clean_extract(raw: DataFrame, null_text: str | None = None, codes: Iterable[str] | None = None) -> DataFrame:
     """Clean either layout: source headers are renamed, wide input is unpivoted."""
     renamed = rename_columns(
         raw,
@@ -75,5 +84,5 @@ def clean_extract(raw: DataFrame, null_text: str | None = None) -> DataFrame:
         },
     )
     if is_wide(renamed):
-        return clean_wide_panel(renamed, null_text)
-    return clean_long_panel(renamed, null_text)
+        return clean_wide_panel(renamed, null_text, codes)
+    return clean_long_panel(renamed, null_text, codes)

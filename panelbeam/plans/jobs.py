@@ -50,6 +50,8 @@ TOP_K = 10
 MASKED_YEARS = (2012,)
 SYNTHETIC_YEARS = (2010, 2015)
 SYNTHETIC_SEED = 42
+# Monthly loads merged per committed step of the upsert (half a year).
+UPSERT_LOADS_PER_STEP = 6
 
 
 def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
@@ -258,14 +260,19 @@ def sort_rows(spark: SparkSession, d: str) -> DataFrame:
     return gr.sort_rows(clean_wide_panel(spark, d), ["indicator_code", "country_name", "year"])
 
 
+def _clean_catalogue(spark: SparkSession, d: str, null_text: str | None = None) -> DataFrame:
+    """Clean panel of the catalogue indicators only, filtered before the unpivot."""
+    return cp.clean_wide_panel(_wide(spark, d, order=True), null_text, codes=list(CATALOGUE))
+
+
 def select_indicators(spark: SparkSession, d: str) -> DataFrame:
     """Clean rows of the catalogue indicators with their friendly label."""
-    return rp.select_indicators(clean_wide_panel(spark, d))
+    return rp.select_indicators(_clean_catalogue(spark, d))
 
 
 def growth_ranking(spark: SparkSession, d: str) -> DataFrame:
     """Ranked growth summary of the catalogue indicators."""
-    return rp.growth_ranking(clean_wide_panel(spark, d))
+    return rp.growth_ranking(_clean_catalogue(spark, d))
 
 
 def growth_ranking_all_indicators(spark: SparkSession, d: str) -> DataFrame:
@@ -275,7 +282,7 @@ def growth_ranking_all_indicators(spark: SparkSession, d: str) -> DataFrame:
 
 def growth_ranking_literal_nulls(spark: SparkSession, d: str) -> DataFrame:
     """Ranked catalogue summary where missing names form the entity "nan"."""
-    return rp.growth_ranking(clean_wide_panel_literal_nulls(spark, d))
+    return rp.growth_ranking(_clean_catalogue(spark, d, null_text="nan"))
 
 
 def top_growers(spark: SparkSession, d: str) -> DataFrame:
@@ -477,7 +484,7 @@ def commentary_prompts(spark: SparkSession, d: str) -> DataFrame:
 def release_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Monthly loads merged into a keyed cell table; the latest load wins; resumable."""
     target = up.UpsertTarget(spark, job_dir(spark, "release_upsert", d))
-    return up.merge_loads(_long(spark, d, order=True), target)
+    return up.merge_loads(_long(spark, d, order=True), target, loads_per_step=UPSERT_LOADS_PER_STEP)
 
 
 def stream_clean_long_panel(spark: SparkSession, d: str) -> DataFrame:

@@ -84,7 +84,7 @@ def run_growth_report(
     written file read back, so later steps reuse it instead of recomputing.
     """
     raw = read_extract(spark, source, fmt)
-    summary = growth_ranking(clean_extract(raw), catalogue)
+    summary = growth_ranking(clean_extract(raw, codes=list(catalogue)), catalogue)
     csv_sink(with_report_headers(summary), destination, bom=True)
     written = read_report(spark, destination)
     if show:

@@ -56,6 +56,7 @@ class UpsertTarget:
 
     spark: SparkSession
     root: str
+    _version: int | None = None
 
     @property
     def _log(self) -> str:
@@ -70,11 +71,12 @@ class UpsertTarget:
         return self.spark.read.parquet(self._log)
 
     def current_version(self) -> int:
-        log = self.log()
-        if log is None:
-            return 0
-        row = log.agg(F.max("version")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        """Latest committed version (read from the log once, then tracked)."""
+        if self._version is None:
+            log = self.log()
+            row = None if log is None else log.agg(F.max("version")).first()
+            self._version = int(row[0]) if row and row[0] is not None else 0
+        return self._version
 
     def merged_loads(self) -> DataFrame | None:
         log = self.log()
@@ -96,6 +98,7 @@ class UpsertTarget:
             [(new, loads)], "version int, loads array<timestamp>"
         )
         entry.write.mode("append").parquet(self._log)
+        self._version = new
         return new
 
 
