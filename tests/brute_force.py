@@ -128,3 +128,8 @@ def growth(clean_rows, entity="country_name", indicator="indicator_code", period
             p = r["pct_growth"]
             r["growth_rank"] = None if p is None else 1 + sum(1 for o in rs if o["pct_growth"] is not None and o["pct_growth"] > p)
     return out
+
+
+def ordered(rows):
+    """Rows in a total order that tolerates nulls, for comparing multisets."""
+    return sorted(rows, key=lambda r: tuple((x is None, "" if x is None else repr(x)) for x in r))
