@@ -57,21 +57,28 @@ def _compact(df: DataFrame, keys: Sequence[str], value: Column, weight: Column |
     )
 
 
-def _large_groups(comp: DataFrame, keys: Sequence[str], max_block: int) -> DataFrame | None:
+def _large_groups(
+    source: DataFrame, comp: DataFrame, keys: Sequence[str], max_block: int
+) -> DataFrame | None:
     """Groups with more than ``max_block`` distinct values, or None if there are none.
 
-    The check is one aggregate over the compacted rows; most panels have no
-    such group and then take the plan without bucketing joins.
+    Most panels have no such group and then take the plan without bucketing
+    joins. The first check counts input rows per group, an upper bound on
+    its distinct values, in one partially aggregated pass; only if some group
+    exceeds it are the compacted rows (its distinct values) counted.
     """
-    large = comp.groupBy(*keys).count().where(F.col("count") > max_block).select(*keys)
+    rows = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_r"))
+    if rows.where(F.col("_r") > max_block).isEmpty():
+        return None
+    large = comp.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_block).select(*keys)
     return None if large.isEmpty() else large
 
 
 def _bucketed(
-    comp: DataFrame, keys: Sequence[str], descending: bool, max_block: int, buckets: int
+    source: DataFrame, comp: DataFrame, keys: Sequence[str], descending: bool, max_block: int, buckets: int
 ) -> DataFrame | None:
     """Add ``_b``, the value range of each row within its group; None if no group is large."""
-    large = _large_groups(comp, keys, max_block)
+    large = _large_groups(source, comp, keys, max_block)
     if large is None:
         return None
     cuts = [i / buckets for i in range(1, buckets)]
@@ -90,11 +97,11 @@ def _bucketed(
 
 
 def _cumulative_counts(
-    comp: DataFrame, keys: Sequence[str], descending: bool, max_block: int, buckets: int
+    source: DataFrame, comp: DataFrame, keys: Sequence[str], descending: bool, max_block: int, buckets: int
 ) -> DataFrame:
     """Add ``_cum`` (rows of the group ordered at or before each value) and ``_n``."""
     order: Column = F.col(_V).desc() if descending else F.col(_V).asc()
-    blocks = _bucketed(comp, keys, descending, max_block, buckets)
+    blocks = _bucketed(source, comp, keys, descending, max_block, buckets)
     if blocks is None:
         # Every group fits one block: one window per group, no offsets needed.
         running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -136,8 +143,9 @@ def exact_median(
     """
     v = F.col(value) if isinstance(value, str) else value
     w = F.col(weight) if weight else None
+    source = df.where(v.isNotNull())
     comp = _compact(df, keys, v.cast("double"), w)
-    cum = _cumulative_counts(comp, keys, False, max_block, buckets)
+    cum = _cumulative_counts(source, comp, keys, False, max_block, buckets)
     r1 = F.floor((F.col("_n") + 1) / 2)
     r2 = F.floor(F.col("_n") / 2) + 1
     first = F.col("_cum") - F.col(_C) + 1
@@ -164,7 +172,7 @@ def competition_rank(
     doubles. A null score gets a null rank. Every input row is returned once.
     """
     comp = _compact(df, group, F.col(score).cast("double"))
-    cum = _cumulative_counts(comp, group, True, max_block, buckets)
+    cum = _cumulative_counts(df.where(F.col(score).isNotNull()), comp, group, True, max_block, buckets)
     ranks = materialize(cum.select(*group, _V, (F.col("_cum") - F.col(_C) + 1).cast("long").alias(out)), "ranks")
     keyed = df.withColumn(_V, F.col(score).cast("double"))
     cond = [keyed[k].eqNullSafe(ranks[k]) for k in group] + [keyed[_V] == ranks[_V]]

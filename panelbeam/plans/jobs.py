@@ -335,6 +335,15 @@ def gap_fill_report(spark: SparkSession, d: str) -> DataFrame:
     return qa.gap_fill_report(_typed_wide(spark, d).select(*TYPED))
 
 
+def entity_fill_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per country or area: cells observed, filled by each median step and dropped.
+
+    Shows which entities' figures rest mostly on imputed values before their
+    growth is read as real change.
+    """
+    return qa.gap_fill_report(_typed_wide(spark, d).select(*TYPED), EDUCATION, ["country_name"])
+
+
 def series_fill_profile(spark: SparkSession, d: str) -> DataFrame:
     """Fill counts per series and whether its growth endpoints were observed."""
     typed = _typed_wide(spark, d)
