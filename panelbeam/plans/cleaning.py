@@ -86,3 +86,21 @@ def clean_extract(raw: DataFrame, null_text: str | None = None, codes: Iterable[
     if is_wide(renamed):
         return clean_wide_panel(renamed, null_text, codes)
     return clean_long_panel(renamed, null_text, codes)
+
+
+def clean_panel(
+    df: DataFrame,
+    spec: PanelSpec = EDUCATION,
+    order_by: str | None = ORDER_COL,
+    null_text: str | None = None,
+) -> DataFrame:
+    """Clean any panel: an extract in either layout, or a typed panel under ``spec``.
+
+    Extracts (source headers, wide year columns or ``year_text``/``value_text``)
+    go through ``clean_extract``. A panel that already has typed ``spec``
+    columns is filled, dropped and deduplicated by ``order_by`` directly.
+    """
+    typed_cols = {spec.entity, spec.indicator, spec.period, spec.value}
+    if typed_cols <= set(df.columns) and spec.value != "value_text":
+        return clean_typed(df, spec, order_by)
+    return clean_extract(df, null_text)

@@ -101,3 +101,13 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def summary_preview(summary: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows of the ranked summary overall."""
     return preview(summary, n)
+
+
+def run_pipeline(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    catalogue: Mapping[str, str] = CATALOGUE,
+) -> DataFrame:
+    """Scan, clean, select, rank and write: the whole report as one call."""
+    return run_growth_report(spark, source, destination, catalogue)

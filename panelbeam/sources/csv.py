@@ -84,7 +84,16 @@ def csv_sink(df: DataFrame, path: str, bom: bool = False, single_file: bool = Fa
         single_file = True
         first = df.columns[0]
         writer_df = df.withColumnRenamed(first, BOM + first)
-    options = {"header": True, "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""'}
+    options = {
+        "header": True,
+        "escape": '"',
+        "quote": '"',
+        "nullValue": "",
+        "emptyValue": '""',
+        # The writer trims text by default; fields must keep their white space.
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
     if not single_file:
         writer_df.write.mode("overwrite").options(**options).csv(path)
         return

@@ -89,3 +89,20 @@ def test_clean_long_panel_keeps_first_in_file_order(spark, table_dir):
     for k, row in want.items():
         assert _close(got[k]["value"], row["value"])
         assert got[k]["source"] == row["source"]
+
+
+def test_dedup_keep_first_keeps_null_first_rows(spark, table_dir):
+    raw = _rows(table_dir, "indicator_long")
+    want = {}
+    for r in raw:
+        y = bf.parse_number(r["year_text"])
+        year = None if y is None or math.isinf(y) or abs(y) >= 2**31 else int(y)
+        name, code = bf.clean_id(r["country_name"]), bf.clean_id(r["indicator_code"])
+        if name is None or code is None or year is None:
+            continue
+        want.setdefault((name, code, year), (bf.parse_number(r["value_text"]), r["source"]))
+    got = {
+        (r.country_name, r.indicator_code, r.year): (r.value, r.source)
+        for r in jobs.dedup_keep_first(spark, table_dir).collect()
+    }
+    assert got == want

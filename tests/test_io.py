@@ -91,3 +91,13 @@ def test_generated_extract_cleans_back(spark, small_dir):
         assert got[(r.country_code, r.indicator_code, 2012)] == pytest.approx(sorted(vals)[2], abs=1e-12)
         for y, v in zip((2010, 2011, 2013, 2014, 2015), vals):
             assert got[(r.country_code, r.indicator_code, y)] == v
+
+
+def test_sink_keeps_white_space_quotes_and_line_breaks(spark):
+    # Made-up names with padding, quotes, commas and a line break.
+    rows = [(" padded\t", 'say "hi", ok', "two\nlines", None, "")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
+    out = os.path.join(tempfile.mkdtemp(prefix="panelbeam-ws-"), "t")
+    csv_sink(df, out, single_file=True)
+    back = csv_scan(spark, out).collect()[0]
+    assert (back.a, back.b, back.c, back.d, back.e) == (" padded\t", 'say "hi", ok', "two\nlines", None, None)
