@@ -54,10 +54,15 @@ SYNTHETIC_SEED = 42
 UPSERT_LOADS_PER_STEP = 6
 
 
+# Layout version of stored job state; a change of stored format bumps it so
+# that reruns start fresh instead of resuming state they cannot read.
+STATE_LAYOUT = 1
+
+
 def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     """Output folder of a job for one input folder (stable across reruns)."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_dir(spark, name)}/{tag}"
+    return f"{output_dir(spark, name)}/v{STATE_LAYOUT}-{tag}"
 
 
 def _wide(spark: SparkSession, d: str, order: bool = False) -> DataFrame:
