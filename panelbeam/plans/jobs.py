@@ -320,6 +320,31 @@ def peer_comparison_all_indicators(spark: SparkSession, d: str) -> DataFrame:
     return ins.compare_to_peers(_summary_all(spark, d), FOCUS, PEERS)
 
 
+def region_growth_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per region and catalogue indicator: countries ranked and their median growth.
+
+    Countries are matched to the country list by the name used in the data;
+    aggregates and sub-national areas have no region and are left out. The
+    median of percent growth is exact and computed per (region, indicator).
+    """
+    meta = read_table(spark, d, "country_meta").where(F.col("region").isNotNull())
+    regions = meta.select(F.col("table_name").alias("country_name"), "region")
+    joined = growth_ranking(spark, d).join(regions, "country_name")
+    keys = ["region", "indicator_code"]
+    counts = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_series"))
+    med = exact_median(joined, keys, "pct_growth", out="median_pct_growth", count_out="n_with_growth")
+    return (
+        counts.join(med, keys, "left")
+        .select(
+            *keys,
+            "n_series",
+            F.coalesce(F.col("n_with_growth"), F.lit(0)).cast("long").alias("n_with_growth"),
+            "median_pct_growth",
+        )
+        .orderBy("indicator_code", "region")
+    )
+
+
 def label_from_series_meta(spark: SparkSession, d: str) -> DataFrame:
     """Full ranking labelled with indicator name and topic from the catalogue table."""
     meta = read_table(spark, d, "series_meta").select(
