@@ -172,7 +172,11 @@ class TwoStepFill:
         filled = self.null_cells.where(F.col("_med_a").isNotNull()).select(
             *s.cross_section, F.col("_med_a").alias(s.value), "_n"
         )
-        return exact_median(observed.unionByName(filled), s.cross_section, s.value, weight="_n")
+        # Each input row of the median is one row of the cell table, so the
+        # cell table bounds the group sizes without repeating the join.
+        return exact_median(
+            observed.unionByName(filled), s.cross_section, s.value, weight="_n", size_bound=self.cell_counts
+        )
 
     def fill(self, rows: DataFrame, track: str | None = None) -> DataFrame:
         """Fill null values of ``rows`` (a subset of the panel's rows).

@@ -130,6 +130,7 @@ def exact_median(
     weight: str | None = None,
     max_block: int = MAX_BLOCK,
     buckets: int = BUCKETS,
+    size_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Exact interpolated median of ``value`` per group of ``keys``.
 
@@ -139,11 +140,13 @@ def exact_median(
     values, computed as ``0.5 * low + 0.5 * high`` like Spark's ``median``.
     ``weight`` names a count column: each input row then stands for that many
     copies of its value, so pre-aggregated counts give the same median as the
-    rows they summarise. Group keys are compared with null-safe equality.
+    rows they summarise. ``size_bound`` may name a cheaper table with the key
+    columns that has at least as many rows per group as ``df``; the check for
+    oversized groups then reads it instead of ``df``.
     """
     v = F.col(value) if isinstance(value, str) else value
     w = F.col(weight) if weight else None
-    source = df.where(v.isNotNull())
+    source = df.where(v.isNotNull()) if size_bound is None else size_bound
     comp = _compact(df, keys, v.cast("double"), w)
     cum = _cumulative_counts(source, comp, keys, False, max_block, buckets)
     r1 = F.floor((F.col("_n") + 1) / 2)
