@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelbeam.operators.joins import lookup_join
 from panelbeam.operators.order_stats import exact_median
 from panelbeam.session import materialize
 from panelbeam.sources.tables import ORDER_COL
@@ -44,7 +45,7 @@ def _fill_nulls(
     present = df.where(F.col(value).isNotNull())
     missing = df.where(F.col(value).isNull())
     filled = (
-        missing.join(medians.select(*keys, "_med"), keys, "left")
+        lookup_join(missing, medians.select(*keys, "_med"), keys)
         .withColumn(value, F.col("_med"))
         .drop("_med")
     )
@@ -160,7 +161,7 @@ class TwoStepFill:
         s = self.spec
         nulls = self.cell_counts.where(F.col(s.value).isNull()).drop(s.value)
         meds = self.series_medians.select(*s.series, F.col("median").alias("_med_a"))
-        return nulls.join(meds, s.series, "left")
+        return lookup_join(nulls, meds, s.series)
 
     @cached_property
     def cross_section_medians(self) -> DataFrame:
@@ -189,10 +190,8 @@ class TwoStepFill:
         missing = rows.where(F.col(s.value).isNull())
         sm = self.series_medians.select(*s.series, F.col("median").alias("_med_a"))
         cm = self.cross_section_medians.select(*s.cross_section, F.col("median").alias("_med_b"))
-        filled = (
-            missing.join(sm, s.series, "left")
-            .join(cm, s.cross_section, "left")
-            .withColumn(s.value, F.coalesce("_med_a", "_med_b"))
+        filled = lookup_join(lookup_join(missing, sm, s.series), cm, s.cross_section).withColumn(
+            s.value, F.coalesce("_med_a", "_med_b")
         )
         if track:
             present = present.withColumn(track, F.lit(OBSERVED))
@@ -214,7 +213,7 @@ class TwoStepFill:
         observed = self.cell_counts.where(F.col(s.value).isNotNull()).select(
             *s.cell, F.col("_n").alias("_obs"), F.lit(0).alias("_a"), F.lit(0).alias("_b"), F.lit(0).alias("_d")
         )
-        nulls = self.null_cells.join(cm, s.cross_section, "left").select(
+        nulls = lookup_join(self.null_cells, cm, s.cross_section).select(
             *s.cell,
             F.lit(0).alias("_obs"),
             F.when(F.col("_med_a").isNotNull(), F.col("_n")).otherwise(0).alias("_a"),

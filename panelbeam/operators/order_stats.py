@@ -35,6 +35,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelbeam.operators.joins import BROADCAST_ROWS
 from panelbeam.session import materialize
 
 _V = "_v"
@@ -178,6 +179,7 @@ def competition_rank(
     cum = _cumulative_counts(df.where(F.col(score).isNotNull()), comp, group, True, max_block, buckets)
     ranks = materialize(cum.select(*group, _V, (F.col("_cum") - F.col(_C) + 1).cast("long").alias(out)), "ranks")
     keyed = df.withColumn(_V, F.col(score).cast("double"))
-    cond = [keyed[k].eqNullSafe(ranks[k]) for k in group] + [keyed[_V] == ranks[_V]]
-    joined = keyed.join(ranks, cond, "left")
-    return joined.select(*[keyed[c] for c in df.columns], ranks[out])
+    side = F.broadcast(ranks) if ranks.count() <= BROADCAST_ROWS else ranks
+    cond = [keyed[k].eqNullSafe(side[k]) for k in group] + [keyed[_V] == side[_V]]
+    joined = keyed.join(side, cond, "left")
+    return joined.select(*[keyed[c] for c in df.columns], side[out])
