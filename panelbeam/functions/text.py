@@ -58,9 +58,9 @@ def strip_ws(c: Column) -> Column:
 def clean_id(c: Column, null_text: str | None = None) -> Column:
     """Normalise an id column: tokens become missing, then outer space is removed.
 
-    With ``null_text`` a missing id becomes that text instead (``"nan"``
-    reproduces how the original pandas script turned missing names into the
-    string "nan" and kept the rows).
+    With ``null_text`` a missing id becomes that text instead; ``"nan"``
+    gives what pandas' ``astype(str)`` does to a missing value, so such rows
+    are kept under the name "nan".
     """
     text = null_tokens_to_null(c.cast("string"))
     if null_text is not None:

@@ -501,7 +501,7 @@ def render_context(spark: SparkSession, d: str) -> DataFrame:
     return ins.render_context(growth_ranking(spark, d))
 
 
-def reference_context_block(spark: SparkSession, d: str) -> DataFrame:
+def console_preview_block(spark: SparkSession, d: str) -> DataFrame:
     """The summary head as one console-style text block (first ten rows overall)."""
     return ins.console_block(growth_ranking(spark, d), 10)
 

@@ -1,9 +1,9 @@
-"""Reference SQL for jobs whose result plain SQL can state.
+"""Expected-result SQL for jobs whose result plain SQL can state.
 
 Each constant computes the same rows as the job of the same name in
 ``panelbeam.plans.jobs``, written for DuckDB over views named after the
 tables. The test suite runs them and compares. Jobs that depend on file
-order (keep-first cleaning) are checked against a row-by-row reference in
+order (keep-first cleaning) are checked against a row-by-row model in
 the tests instead, since a SQL view has no row order.
 """
 
@@ -189,7 +189,7 @@ FROM b GROUP BY 1, 2
 
 
 def oracle_queries() -> dict[str, str]:
-    """Map of job name to its reference SQL text."""
+    """Map of job name to its expected-result SQL text."""
     return {
         "select_codes": SELECT_CODES_SQL,
         "label_codes": LABEL_CODES_SQL,

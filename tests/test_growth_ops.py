@@ -65,14 +65,14 @@ def test_drop_empty_rows(spark, small_dir):
 
 
 def test_console_block_shape(spark, small_dir):
-    row = jobs.reference_context_block(spark, small_dir).collect()[0]
+    row = jobs.console_preview_block(spark, small_dir).collect()[0]
     lines = row.context.split("\n")
     assert row.n_rows == 10 and len(lines) == 11
     assert len({len(line) for line in lines}) == 1
     assert lines[0].split()[:2] == ["country_name", "indicator_code"]
 
 
-def test_row_level_imputation_matches_reference(spark, small_dir):
+def test_row_level_imputation_matches_model(spark, small_dir):
     raw = pq.read_table(os.path.join(small_dir, "indicator_wide.parquet")).to_pylist()
     filled, med_a, _ = bf.fill_two_step(bf.typed_wide(raw))
     after_a = Counter()

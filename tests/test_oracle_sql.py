@@ -1,4 +1,4 @@
-"""Spark jobs against their DuckDB reference SQL over the same tables."""
+"""Spark jobs against their DuckDB expected-result SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, duck, mid_dir, name):
+def test_job_matches_expected_sql(spark, duck, mid_dir, name):
     sql = oracle_queries()[name]
     want_rel = duck.sql(sql)
     want = [tuple(_norm(v) for v in r) for r in want_rel.fetchall()]

@@ -1,4 +1,4 @@
-"""Properties on generated panels: agreement with the reference, partitioning, laws."""
+"""Properties on generated panels: agreement with the row-by-row model, partitioning, laws."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def _df(spark, rows, parts=1):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_generated_panels_match_reference(spark, seed):
+def test_generated_panels_match_model(spark, seed):
     rows = _panel(seed)
     want = {(r["country_name"], r["indicator_code"], r["year"]): r["value"] for r in bf.clean(bf.typed_wide(rows))}
     one = clean_wide_panel(_df(spark, rows, 1))
