@@ -188,6 +188,129 @@ FROM b GROUP BY 1, 2
 """
 
 
+def _clean_id(col: str) -> str:
+    return _strip(f"CASE WHEN {col} IN {_TOKENS} THEN NULL ELSE {col} END")
+
+
+def _number(expr: str) -> str:
+    return f"CASE WHEN regexp_matches({_strip(expr)}, '{_NUMBER}') THEN TRY_CAST({_strip(expr)} AS DOUBLE) END"
+
+
+# The typed wide panel: ids cleaned, one row per row and year, values parsed,
+# rows without a name or code dropped; nulls and duplicates kept.
+_TYPED_WIDE = f"""
+SELECT country_name, country_code, indicator_name, indicator_code, CAST(year AS INTEGER) AS year,
+       {_number('cell')} AS value
+FROM (
+  SELECT {_clean_id('country_name')} AS country_name, {_clean_id('country_code')} AS country_code,
+         {_clean_id('indicator_name')} AS indicator_name, {_clean_id('indicator_code')} AS indicator_code,
+         unnest([{", ".join(str(y) for y in YEARS)}]) AS year,
+         unnest([{", ".join(f"y{y}" for y in YEARS)}]) AS cell
+  FROM indicator_wide
+)
+WHERE country_name IS NOT NULL AND indicator_code IS NOT NULL
+"""
+
+_STEP_A = f"""
+SELECT country_name, country_code, indicator_name, indicator_code, year, value AS observed,
+       median(value) OVER (PARTITION BY country_name, indicator_code) AS ma
+FROM ({_TYPED_WIDE})
+"""
+
+_STEPS = f"""
+SELECT *, median(coalesce(observed, ma)) OVER (PARTITION BY indicator_code, year) AS mb
+FROM ({_STEP_A})
+"""
+
+SERIES_MEDIANS_SQL = f"""
+SELECT country_name, indicator_code, count(value) AS n_values, median(value) AS median
+FROM ({_TYPED_WIDE}) GROUP BY 1, 2
+"""
+
+CROSS_SECTION_MEDIANS_SQL = f"""
+SELECT indicator_code, year, count(coalesce(observed, ma)) AS n_values, median(coalesce(observed, ma)) AS median
+FROM ({_STEP_A}) GROUP BY 1, 2
+"""
+
+IMPUTE_SERIES_MEDIAN_SQL = f"""
+SELECT country_name, country_code, indicator_name, indicator_code, year, coalesce(observed, ma) AS value
+FROM ({_STEP_A})
+"""
+
+IMPUTE_CROSS_SECTION_MEDIAN_SQL = f"""
+SELECT country_name, country_code, indicator_name, indicator_code, year, coalesce(observed, ma, mb) AS value
+FROM ({_STEPS})
+"""
+
+FILL_GAPS_SQL = f"""
+SELECT country_name, country_code, indicator_name, indicator_code, year, coalesce(observed, ma, mb) AS value
+FROM ({_STEPS}) WHERE coalesce(observed, ma, mb) IS NOT NULL
+"""
+
+GAP_FILL_REPORT_SQL = f"""
+SELECT indicator_code, year, count(*) AS cells, count(observed) AS observed,
+       count(*) FILTER (WHERE observed IS NULL AND ma IS NOT NULL) AS filled_series,
+       count(*) FILTER (WHERE observed IS NULL AND ma IS NULL AND mb IS NOT NULL) AS filled_cross,
+       count(*) FILTER (WHERE observed IS NULL AND ma IS NULL AND mb IS NULL) AS dropped
+FROM ({_STEPS}) GROUP BY 1, 2
+"""
+
+ENTITY_FILL_REPORT_SQL = f"""
+SELECT country_name, count(*) AS cells, count(observed) AS observed,
+       count(*) FILTER (WHERE observed IS NULL AND ma IS NOT NULL) AS filled_series,
+       count(*) FILTER (WHERE observed IS NULL AND ma IS NULL AND mb IS NOT NULL) AS filled_cross,
+       count(*) FILTER (WHERE observed IS NULL AND ma IS NULL AND mb IS NULL) AS dropped
+FROM ({_STEPS}) GROUP BY 1
+"""
+
+INDICATOR_COVERAGE_SQL = f"""
+SELECT indicator_code, count(DISTINCT CASE WHEN value IS NOT NULL THEN country_name END) AS entities,
+       count(value) AS observed_values,
+       min(CASE WHEN value IS NOT NULL THEN year END) AS first_year,
+       max(CASE WHEN value IS NOT NULL THEN year END) AS last_year
+FROM ({_TYPED_WIDE}) GROUP BY 1
+"""
+
+ENTITY_COVERAGE_SQL = f"""
+SELECT country_name, count(DISTINCT CASE WHEN value IS NOT NULL THEN indicator_code END) AS indicators,
+       count(value) AS observed_values,
+       min(CASE WHEN value IS NOT NULL THEN year END) AS first_year,
+       max(CASE WHEN value IS NOT NULL THEN year END) AS last_year
+FROM ({_TYPED_WIDE}) GROUP BY 1
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+SELECT country_name, indicator_code, year, count(*) AS n_rows, count(DISTINCT value) AS n_distinct_values,
+       count(DISTINCT value) > 1 AS conflicting
+FROM ({_TYPED_WIDE}) GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+_RENAMED = """
+SELECT country_name, country_code, indicator_name, indicator_code, year_text AS year, value_text AS value,
+       source, loaded_at
+FROM indicator_long
+"""
+
+STRIP_TEXT_SQL = f"""
+SELECT {_clean_id('country_name')} AS country_name, {_clean_id('country_code')} AS country_code,
+       {_clean_id('indicator_name')} AS indicator_name, {_clean_id('indicator_code')} AS indicator_code,
+       year, value, source, loaded_at
+FROM ({_RENAMED})
+"""
+
+COERCE_NUMERIC_SQL = f"""
+SELECT country_name, country_code, indicator_name, indicator_code,
+       {_number('year')} AS year, {_number('value')} AS value, source, loaded_at
+FROM ({_RENAMED})
+"""
+
+CAST_PERIOD_SQL = f"""
+SELECT country_name, country_code, indicator_name, indicator_code,
+       TRY_CAST(trunc(year) AS INTEGER) AS year, value, source, loaded_at
+FROM ({COERCE_NUMERIC_SQL})
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Map of job name to its expected-result SQL text."""
     return {
@@ -204,4 +327,17 @@ def oracle_queries() -> dict[str, str]:
         "nation_priority_growth": NATION_PRIORITY_GROWTH_SQL,
         "customer_priority_growth": CUSTOMER_PRIORITY_GROWTH_SQL,
         "priority_panel_fill_report": PRIORITY_PANEL_FILL_REPORT_SQL,
+        "series_medians": SERIES_MEDIANS_SQL,
+        "cross_section_medians": CROSS_SECTION_MEDIANS_SQL,
+        "impute_series_median": IMPUTE_SERIES_MEDIAN_SQL,
+        "impute_cross_section_median": IMPUTE_CROSS_SECTION_MEDIAN_SQL,
+        "fill_gaps": FILL_GAPS_SQL,
+        "gap_fill_report": GAP_FILL_REPORT_SQL,
+        "entity_fill_report": ENTITY_FILL_REPORT_SQL,
+        "indicator_coverage": INDICATOR_COVERAGE_SQL,
+        "entity_coverage": ENTITY_COVERAGE_SQL,
+        "duplicate_keys": DUPLICATE_KEYS_SQL,
+        "strip_text": STRIP_TEXT_SQL,
+        "coerce_numeric": COERCE_NUMERIC_SQL,
+        "cast_period": CAST_PERIOD_SQL,
     }
