@@ -471,7 +471,7 @@ def synthetic_wide_panel(spark: SparkSession, d: str) -> DataFrame:
     dst = job_dir(spark, "synthetic_wide_panel", d)
     cv.csv_sink(wide, dst, bom=False, single_file=True)
     schema = ", ".join([f"{c} string" for c in ID_COLUMNS] + [f"y{p} double" for p in periods])
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(dst)
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(schema).csv(dst)
 
 
 # Reports, text and generation ------------------------------------------------
@@ -481,7 +481,7 @@ def csv_sink(spark: SparkSession, d: str) -> DataFrame:
     """Ranked summary written as one CSV with a byte order mark, then read back."""
     dst = job_dir(spark, "csv_sink", d)
     cv.csv_sink(growth_ranking(spark, d), dst, bom=True)
-    return spark.read.option("header", True).option("escape", '"').schema(rp.SUMMARY_SCHEMA).csv(dst)
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(rp.SUMMARY_SCHEMA).csv(dst)
 
 
 def education_growth_report(spark: SparkSession, d: str) -> DataFrame:

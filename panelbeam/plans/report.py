@@ -95,7 +95,7 @@ def run_growth_report(
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report file written by ``run_growth_report``."""
-    return spark.read.option("header", True).option("escape", '"').schema(report_schema()).csv(path)
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(report_schema()).csv(path)
 
 
 def summary_preview(summary: DataFrame, n: int = 10) -> DataFrame:

@@ -102,3 +102,17 @@ def test_region_growth_summary(spark, small_dir):
         assert got[k].n_series == len(vals) and got[k].n_with_growth == len(known)
         want = statistics.median(known) if known else None
         assert (want is None and got[k].median_pct_growth is None) or abs(got[k].median_pct_growth - want) <= 1e-9 * max(1, abs(want))
+
+
+def test_reports_equal_the_rankings(spark, small_dir):
+    from panelbeam.plans.cleaning import clean_long_panel as clean_feed
+    from panelbeam.plans.report import growth_ranking as rank_catalogue
+    from panelbeam.sources.tables import read_table
+
+    assert [tuple(r) for r in jobs.education_growth_report(spark, small_dir).collect()] == [
+        tuple(r) for r in jobs.growth_ranking(spark, small_dir).collect()
+    ]
+    feed = read_table(spark, small_dir, "indicator_long", with_order=True)
+    assert [tuple(r) for r in jobs.long_growth_report(spark, small_dir).collect()] == [
+        tuple(r) for r in rank_catalogue(clean_feed(feed)).collect()
+    ]
