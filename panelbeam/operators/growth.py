@@ -82,8 +82,9 @@ def add_growth(df: DataFrame, null_infinite: bool = False) -> DataFrame:
 def rank_within(df: DataFrame, group: Sequence[str], score: str = "pct_growth", out: str = "growth_rank") -> DataFrame:
     """Descending competition rank of ``score`` within ``group``; null scores get null.
 
-    Ranks come from exact cumulative counts over range-partitioned distinct
-    scores, so a group holding most rows is still spread over many tasks.
+    Ranks come from exact cumulative counts over the distinct scores of each
+    group (cut into value ranges when a group is very large), so a group
+    holding most rows is still spread over many tasks.
     """
     return competition_rank(df, list(group), score, out)
 

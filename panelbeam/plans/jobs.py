@@ -280,6 +280,11 @@ def growth_ranking(spark: SparkSession, d: str) -> DataFrame:
     return rp.growth_ranking(_clean_catalogue(spark, d))
 
 
+def _ranking_unordered(spark: SparkSession, d: str) -> DataFrame:
+    """The catalogue ranking without its final global sort, for order-free consumers."""
+    return rp.growth_ranking(_clean_catalogue(spark, d), ordered=False)
+
+
 def growth_ranking_all_indicators(spark: SparkSession, d: str) -> DataFrame:
     """Ranked growth summary of every indicator of the clean panel."""
     return _summary_all(spark, d)
@@ -302,7 +307,7 @@ def summary_preview(spark: SparkSession, d: str) -> DataFrame:
 
 def growth_classes(spark: SparkSession, d: str) -> DataFrame:
     """Catalogue series labelled declining, stagnant, growing or accelerated."""
-    return ins.classify_growth(growth_ranking(spark, d))
+    return ins.classify_growth(_ranking_unordered(spark, d))
 
 
 def growth_class_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -312,7 +317,7 @@ def growth_class_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def peer_comparison(spark: SparkSession, d: str) -> DataFrame:
     """Focus country minus each peer per catalogue indicator."""
-    return ins.compare_to_peers(growth_ranking(spark, d), FOCUS, PEERS)
+    return ins.compare_to_peers(_ranking_unordered(spark, d), FOCUS, PEERS)
 
 
 def peer_comparison_all_indicators(spark: SparkSession, d: str) -> DataFrame:
@@ -329,7 +334,7 @@ def region_growth_summary(spark: SparkSession, d: str) -> DataFrame:
     """
     meta = read_table(spark, d, "country_meta").where(F.col("region").isNotNull())
     regions = meta.select(F.col("table_name").alias("country_name"), "region")
-    joined = growth_ranking(spark, d).join(regions, "country_name")
+    joined = _ranking_unordered(spark, d).join(regions, "country_name")
     keys = ["region", "indicator_code"]
     counts = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_series"))
     med = exact_median(joined, keys, "pct_growth", out="median_pct_growth", count_out="n_with_growth")
@@ -498,12 +503,12 @@ def long_growth_report(spark: SparkSession, d: str) -> DataFrame:
 
 def render_context(spark: SparkSession, d: str) -> DataFrame:
     """One bounded text block of leading summary rows per catalogue indicator."""
-    return ins.render_context(growth_ranking(spark, d))
+    return ins.render_context(_ranking_unordered(spark, d))
 
 
 def console_preview_block(spark: SparkSession, d: str) -> DataFrame:
     """The summary head as one console-style text block (first ten rows overall)."""
-    return ins.console_block(growth_ranking(spark, d), 10)
+    return ins.console_block(_ranking_unordered(spark, d), 10)
 
 
 def build_prompts(spark: SparkSession, d: str) -> DataFrame:
@@ -514,7 +519,7 @@ def build_prompts(spark: SparkSession, d: str) -> DataFrame:
 def commentary_prompts(spark: SparkSession, d: str) -> DataFrame:
     """Prompt table job: one stored prompt per catalogue indicator, replaced each run."""
     dst = job_dir(spark, "commentary_prompts", d)
-    return cm.write_prompt_table(spark, growth_ranking(spark, d), read_table(spark, d, "prompt_versions"), dst)
+    return cm.write_prompt_table(spark, _ranking_unordered(spark, d), read_table(spark, d, "prompt_versions"), dst)
 
 
 # Incremental and streaming ------------------------------------------------------

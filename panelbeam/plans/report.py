@@ -31,9 +31,13 @@ def select_indicators(clean: DataFrame, catalogue: Mapping[str, str] = CATALOGUE
     return label_codes(select_codes(clean, list(catalogue)), catalogue)
 
 
-def growth_ranking(clean: DataFrame, catalogue: Mapping[str, str] = CATALOGUE) -> DataFrame:
-    """Ranked growth summary of the catalogue's series (ordered)."""
-    return growth_summary(select_codes(clean, list(catalogue)), EDUCATION, catalogue)
+def growth_ranking(clean: DataFrame, catalogue: Mapping[str, str] = CATALOGUE, ordered: bool = True) -> DataFrame:
+    """Ranked growth summary of the catalogue's series.
+
+    Ordered by indicator, rank (nulls last) and entity unless ``ordered`` is
+    false, which skips the global sort for consumers that do not need it.
+    """
+    return growth_summary(select_codes(clean, list(catalogue)), EDUCATION, catalogue, ordered)
 
 
 def with_report_headers(summary: DataFrame) -> DataFrame:
