@@ -56,7 +56,7 @@ UPSERT_LOADS_PER_STEP = 6
 
 # Layout version of stored job state; a change of stored format bumps it so
 # that reruns start fresh instead of resuming state they cannot read.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:

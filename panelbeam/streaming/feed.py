@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelbeam.plans.cleaning import clean_long_panel
 from panelbeam.sources.tables import parquet_order
 from panelbeam.streaming.store import path_exists, stream_path
-from panelbeam.streaming.upsert import UpsertTarget, typed_feed
+from panelbeam.streaming.upsert import UpsertTarget, load_times, typed_feed
 
 SERIES = ["country_name", "indicator_code"]
 
@@ -125,8 +125,7 @@ def stream_series_endpoints(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = typed_feed(batch)
-        loads = [r[0] for r in rows.select("loaded_at").distinct().collect()]
-        cells.merge(rows, loads)
+        cells.merge(rows, load_times(rows))
         touched = rows.select(*SERIES).distinct()
         fresh = endpoints_of(cells.table().join(touched, SERIES, "left_semi"))
         old = current_endpoints(before=batch_id)

@@ -79,15 +79,20 @@ class UpsertTarget:
         return self._version
 
     def merged_loads(self) -> DataFrame | None:
+        """Merged loads as ``load_us``: load times in epoch microseconds."""
         log = self.log()
-        return None if log is None else log.select(F.explode("loads").alias("loaded_at")).distinct()
+        return None if log is None else log.select(F.explode("loads").alias("load_us")).distinct()
 
     def table(self) -> DataFrame | None:
         v = self.current_version()
         return None if v == 0 else self.spark.read.parquet(self._data(v))
 
-    def merge(self, rows: DataFrame, loads: list) -> int:
-        """Merge typed feed ``rows`` (with file order) covering ``loads``; returns the new version."""
+    def merge(self, rows: DataFrame, loads: list[int]) -> int:
+        """Merge typed feed ``rows`` (with file order) covering ``loads``; returns the new version.
+
+        ``loads`` are load times in epoch microseconds, exact and free of any
+        time zone.
+        """
         v = self.current_version()
         current = self.table()
         incoming = rows.select(*UPSERT_COLUMNS, ORDER_COL)
@@ -95,24 +100,30 @@ class UpsertTarget:
         new = v + 1
         merged.write.mode("overwrite").parquet(self._data(new))
         entry = self.spark.createDataFrame(
-            [(new, loads)], "version int, loads array<timestamp>"
+            [(new, [int(x) for x in loads])], "version int, loads array<bigint>"
         )
         entry.write.mode("append").parquet(self._log)
         self._version = new
         return new
 
 
-def pending_loads(feed: DataFrame, target: UpsertTarget) -> list:
-    """Load times of the feed not yet merged, oldest first.
+def load_times(rows: DataFrame) -> list[int]:
+    """Distinct load times of ``rows`` in epoch microseconds, oldest first.
 
     One value per delivered load (a monthly file), so the list grows with
     the number of deliveries, not with the data.
     """
-    loads = feed.select("loaded_at").distinct()
+    loads = rows.select(F.unix_micros("loaded_at").alias("load_us")).distinct().orderBy("load_us")
+    return [int(r[0]) for r in loads.collect()]
+
+
+def pending_loads(feed: DataFrame, target: UpsertTarget) -> list[int]:
+    """Load times (epoch microseconds) of the feed not yet merged, oldest first."""
+    loads = feed.select(F.unix_micros("loaded_at").alias("load_us")).distinct()
     done = target.merged_loads()
     if done is not None:
-        loads = loads.join(done, "loaded_at", "left_anti")
-    return [r[0] for r in loads.orderBy("loaded_at").collect()]
+        loads = loads.join(done, "load_us", "left_anti")
+    return [int(r[0]) for r in loads.orderBy("load_us").collect()]
 
 
 def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step: int = 1) -> DataFrame:
@@ -129,7 +140,7 @@ def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step
     written: list[int] = []
     for i in range(0, len(todo), max(1, loads_per_step)):
         step = todo[i : i + loads_per_step]
-        rows = typed.where(F.col("loaded_at").isin(*step))
+        rows = typed.where(F.unix_micros("loaded_at").isin(*step))
         written.append(target.merge(rows, step))
         for old in written[:-1]:
             remove_own(spark, target._data(old))

@@ -6,13 +6,14 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from brute_force import ordered
 
 from panelbeam.plans.cleaning import clean_long_panel
 from panelbeam.sources.tables import parquet_order, read_table
 from panelbeam.streaming.feed import endpoints_of, stream_clean_long_panel, stream_series_endpoints
-from panelbeam.streaming.upsert import UPSERT_COLUMNS, UpsertTarget, latest_wins, merge_loads, typed_feed
+from panelbeam.streaming.upsert import UPSERT_COLUMNS, UpsertTarget, latest_wins, load_times, merge_loads, typed_feed
 
 
 def _split_feed(small_dir: str, parts: int = 3) -> str:
@@ -33,9 +34,10 @@ def _one_pass(spark, small_dir):
 def test_upsert_equals_one_pass_and_resumes(spark, small_dir):
     root = os.path.join(tempfile.mkdtemp(prefix="panelbeam-up-"), "cells")
     feed = read_table(spark, small_dir, "indicator_long", with_order=True)
-    loads = sorted({r[0] for r in feed.select("loaded_at").distinct().collect()})
+    loads = load_times(feed)
     # Stop after the first three loads, then resume with a fresh handle.
-    part = merge_loads(feed.where(feed.loaded_at.isin(*loads[:3])), UpsertTarget(spark, root), loads_per_step=1)
+    first_three = feed.where(F.unix_micros("loaded_at").isin(*loads[:3]))
+    part = merge_loads(first_three, UpsertTarget(spark, root), loads_per_step=1)
     assert part.count() > 0
     resumed = UpsertTarget(spark, root)
     final = merge_loads(feed, resumed, loads_per_step=5)
@@ -43,7 +45,7 @@ def test_upsert_equals_one_pass_and_resumes(spark, small_dir):
     assert ordered(final.collect()) == ordered(want.collect())
     version = resumed.current_version()
     # Merging an already merged load again changes nothing.
-    again = typed_feed(feed).where(feed.loaded_at == loads[0])
+    again = typed_feed(feed).where(F.unix_micros("loaded_at") == loads[0])
     resumed.merge(again, [loads[0]])
     assert resumed.current_version() == version + 1
     assert ordered(resumed.table().select(*UPSERT_COLUMNS).collect()) == ordered(want.collect())
