@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelbeam.operators.clean import typed_long_panel
+from panelbeam.session import materialize
 from panelbeam.sources.tables import ORDER_COL
 from panelbeam.streaming.store import path_exists, remove_own
 
@@ -138,9 +139,13 @@ def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step
     typed = typed_feed(feed_with_order)
     todo = pending_loads(feed_with_order, target)
     written: list[int] = []
+    if todo:
+        # Type the pending rows once; each step then reads only its own loads.
+        load_us = F.unix_micros("loaded_at")
+        staged = materialize(typed.withColumn("_load_us", load_us).where(F.col("_load_us").isin(*todo)), "feed")
     for i in range(0, len(todo), max(1, loads_per_step)):
         step = todo[i : i + loads_per_step]
-        rows = typed.where(F.unix_micros("loaded_at").isin(*step))
+        rows = staged.where(F.col("_load_us").isin(*step)).drop("_load_us")
         written.append(target.merge(rows, step))
         for old in written[:-1]:
             remove_own(spark, target._data(old))
