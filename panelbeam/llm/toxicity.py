@@ -37,6 +37,8 @@ DISGUISED = re.compile(r"(?:\w[.*_-]){2,}\w\b|(\w)\1\1|[a-z][0-9@$!|+€]+[a-z0-
 #: Longest word that is taken for disguised; keys and hashes are longer.
 LONGEST = 40
 PREFIXES = range(3, 9)
+#: Tasks that share the labelled sample, whose size is bounded.
+SAMPLE_TASKS = 32
 TO_SYMBOL = bytes((c - 96 if 97 <= c <= 122 else 0) for c in range(256))
 
 
@@ -155,7 +157,7 @@ def fit_logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, labels:
     for t in range(1, 401):
         z = np.bincount(rows, w[cols] * values, len(labels)) + bias
         error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
-        grad = np.append(np.bincount(cols, error[rows] * values, width) + 0.5 * w, error.sum()) / max(1, len(labels))
+        grad = np.append(np.bincount(cols, error[rows] * values, width) + 0.1 * w, error.sum()) / max(1, len(labels))
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad**2
         step = 0.05 * (first / (1 - 0.9**t)) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
         w, bias = w - step[:-1], bias - step[-1]
@@ -183,6 +185,7 @@ def train_toxicity(
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # The drawn rows are two numbers each and bounded, so they are broadcast.
     sample = materialize(texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic"), "labelled")
+    sample = sample.repartition(SAMPLE_TASKS)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
