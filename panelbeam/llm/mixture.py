@@ -32,7 +32,7 @@ def token_count(tokenizer_path: str, text_col: str = "text") -> Column:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = shared_tokenizer(tokenizer_path)
         for texts in batches:
-            yield pd.Series([len(tokenizer.encode(t)) for t in texts], dtype="int64")
+            yield pd.Series([len(ids) for ids in tokenizer.encode_all(texts)], dtype="int64")
 
     return count(F.col(text_col))
 

@@ -160,8 +160,9 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                packer.add(doc_id.as_py(), np.concatenate([tokenizer.encode(text.as_py()), end]))
+            found = tokenizer.encode_all(text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0), found):
+                packer.add(doc_id.as_py(), np.concatenate([ids, end]))
             if packer.rows:
                 yield taken()
         packer.close()

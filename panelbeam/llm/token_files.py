@@ -142,11 +142,12 @@ def write_token_files(
         tokenizer, end = shared_tokenizer(tokenizer_path), np.array([end_id], "<u4")
         writer, uri = None, ""
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            found = tokenizer.encode_all(text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0), found):
                 if writer is None:
                     uri, out = storage.create(folder, ".tokens")
                     writer = TokenFileWriter(out, tokenizer.vocab_size)
-                writer.add(doc_id.as_py(), np.concatenate([tokenizer.encode(text.as_py()), end]))
+                writer.add(doc_id.as_py(), np.concatenate([ids, end]))
         if writer:
             writer.close()
             row = {"part": TaskContext.get().partitionId(), "file": uri, "n_docs": len(writer.starts), "n_tokens": writer.tokens}

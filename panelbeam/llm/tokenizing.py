@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-#: Characters of distinct words that one worker remembers, about 150 MB with their ids.
-CACHE_CHARS = 8_000_000
+#: Characters of distinct words that one worker remembers, about 300 MB with their ids.
+CACHE_CHARS = 16_000_000
+#: Characters of text that are looked up together.
+GROUP_CHARS = 4_000_000
 
 
 class WordTokenizer:
@@ -34,18 +36,33 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers; none for null."""
-        pieces = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(pieces) if w not in self._ids]
-        if new:
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text; many texts are looked up together, as that is faster."""
+        group, size = [], 0
+        for text in texts:
+            group.append((text or "").replace("\n", " ").split(" "))
+            size += len(text or "")
+            if size > GROUP_CHARS:
+                yield from self._look_up(group)
+                group, size = [], 0
+        yield from self._look_up(group)
+
+    def _look_up(self, group: list[list[str]]) -> Iterator[np.ndarray]:
+        pieces = set().union(*group)
+        new = list(pieces.difference(self._ids))
+        size = sum(map(len, new))
+        if self._held + size > self._cache_chars:
+            self._clear()
+            new = list(pieces.difference(self._ids))
             size = sum(map(len, new))
-            if self._held + size > self._cache_chars:
-                self._clear()
-                new = list(set(pieces) - {""})
-                size = sum(map(len, new))
-            self._held += size
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return np.frombuffer(b"".join(map(self._ids.__getitem__, pieces)), dtype="<u4")
+        self._held += size
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+        # All pieces are joined before any is handed out, as a later group may clear the cache.
+        get = self._ids.__getitem__
+        return iter([np.frombuffer(b"".join(map(get, words)), dtype="<u4") for words in group])
 
     def ids_of(self, tokens: Sequence[str]) -> list[int]:
         """The ids of the given vocabulary entries that exist."""
