@@ -96,7 +96,7 @@ def unpivot_typed(raw: DataFrame, null_text: str | None = None, codes: Iterable[
     keep = [ORDER_COL] if ORDER_COL in raw.columns else []
     ids = raw.select(
         *[clean_id(F.col(c), null_text).alias(c) for c in ID_COLUMNS],
-        *[c for c in raw.columns if c not in ID_COLUMNS],
+        *[F.col(f"`{c}`") for c in raw.columns if c not in ID_COLUMNS],
     )
     if codes is not None:
         ids = ids.where(F.col("indicator_code").isin(*list(codes)))
@@ -128,7 +128,7 @@ def typed_long_panel(raw: DataFrame, null_text: str | None = None, codes: Iterab
     are dropped; null values, duplicates and the other columns are kept.
     With ``codes`` only rows whose cleaned indicator code is listed are kept.
     """
-    extra = [c for c in raw.columns if c not in (*ID_COLUMNS, "year_text", "value_text")]
+    extra = [F.col(f"`{c}`") for c in raw.columns if c not in (*ID_COLUMNS, "year_text", "value_text")]
     typed = raw.select(
         *[clean_id(F.col(c), null_text).alias(c) for c in ID_COLUMNS],
         truncate_period(parse_number(F.col("year_text"))).alias("year"),

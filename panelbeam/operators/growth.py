@@ -117,6 +117,7 @@ def growth_summary(
     fill, not an error.
     """
     summary = add_growth(series_endpoints(clean, spec))
+    summary = summary.withColumn("abs_growth", F.nullif("abs_growth", F.lit(float("nan"))))
     if catalogue is not None:
         summary = summary.withColumn("indicator_label", label_of(F.col(spec.indicator), catalogue))
     # One row per series: stored once so ranking and output read it, not the panel.
@@ -130,6 +131,27 @@ def growth_summary(
     return ranked.orderBy(*summary_order(spec)) if ordered else ranked
 
 
+def growth_between(clean: DataFrame, start_year: int, end_year: int, spec: PanelSpec = EDUCATION) -> DataFrame:
+    """Growth of each series between two years, ranked within its indicator.
+
+    ``clean`` has one row for each cell, with ``indicator_label``. Series
+    without a value in both years are left out; a change that is not a number is
+    null, an infinite one stays.
+    """
+    at = lambda year: F.max(F.when(F.col(spec.period) == year, F.col(spec.value)))
+    ends = clean.where(F.col(spec.period).isin(start_year, end_year)).groupBy(*spec.series).agg(
+        at(start_year).alias("first_value"), at(end_year).alias("last_value"), F.max("indicator_label").alias("indicator_label")
+    )
+    grown = add_growth(ends.where("first_value is not null and last_value is not null"))
+    grown = grown.withColumn("abs_growth", F.nullif("abs_growth", F.lit(float("nan"))))
+    ranked = rank_within(materialize(grown, "window-growth"), [spec.indicator])
+    return ranked.select(
+        *spec.series, F.lit(start_year).alias("start_year"), F.lit(end_year).alias("end_year"),
+        F.col("first_value").alias("start_value"), F.col("last_value").alias("end_value"),
+        "abs_growth", "pct_growth", "indicator_label", "growth_rank",
+    ).orderBy(*summary_order(spec))
+
+
 def top_ranked(summary: DataFrame, k: int = 10, spec: PanelSpec = EDUCATION) -> DataFrame:
     """Rows ranked ``k`` or better in their indicator; ties at the boundary stay."""
     return summary.where(F.col("growth_rank") <= k).orderBy(*summary_order(spec))

@@ -138,7 +138,7 @@ def exact_median(
     Returns one row per group with at least one non-null value: the key
     columns, ``count_out`` (non-null values, duplicates counted) and ``out``.
     Nulls and NaN are skipped; an even count takes the mean of the two middle
-    values, computed as ``0.5 * low + 0.5 * high`` like Spark's ``median``.
+    values (null for opposite infinities, which have no mean), computed as ``0.5 * low + 0.5 * high`` like Spark's ``median``.
     ``weight`` names a count column: each input row then stands for that many
     copies of its value, so pre-aggregated counts give the same median as the
     rows they summarise. ``size_bound`` may name a cheaper table with the key
@@ -156,7 +156,7 @@ def exact_median(
     picked = cum.where((first <= r2) & (F.col("_cum") >= r1))
     med = picked.groupBy(*keys).agg(
         F.max("_n").alias(count_out),
-        (F.lit(0.5) * F.min(_V) + F.lit(0.5) * F.max(_V)).alias(out),
+        F.nullif(F.lit(0.5) * F.min(_V) + F.lit(0.5) * F.max(_V), F.lit(float("nan"))).alias(out),
     )
     return materialize(med, "medians")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelbeam.operators.insights import GENERATION_SCHEMA, Model, build_prompts, generate_text, render_context
 from panelbeam.streaming.store import path_exists
@@ -40,14 +42,19 @@ def answer_prompts(
 
     Answers (and per-row failures) are written before anything reads them,
     so retried tasks or a rerun never call the model twice for a stored
-    prompt: a rerun only answers prompts missing from ``store``. Returns one
+    prompt: a rerun only answers prompts missing from ``store``. An answer
+    belongs to the exact prompt text, so a changed context is asked anew. Returns one
     stored row per prompt row.
     """
-    todo = prompts
+    text = F.sha2(F.to_json(F.struct("system_prompt", "context")), 256)
+    asked = prompts.withColumn("prompt_hash", text)
+    keys, columns = [*PROMPT_KEYS, "prompt_hash"], StructType([*GENERATION_SCHEMA, StructField("prompt_hash", StringType())])
+    todo = asked
     if path_exists(spark, store):
-        done = spark.read.schema(GENERATION_SCHEMA).parquet(store).select(*PROMPT_KEYS)
-        todo = prompts.join(done, PROMPT_KEYS, "left_anti")
+        done = spark.read.schema(columns).parquet(store).select(*keys)
+        todo = asked.join(done, keys, "left_anti")
     if not todo.isEmpty():
-        generate_text(todo, model_factory).write.mode("append").parquet(store)
-    stored = spark.read.schema(GENERATION_SCHEMA).parquet(store)
-    return stored.join(prompts.select(*PROMPT_KEYS), PROMPT_KEYS, "left_semi")
+        answers = generate_text(todo, model_factory).join(todo.select(*keys), PROMPT_KEYS)
+        answers.select(*columns.names).write.mode("append").parquet(store)
+    stored = spark.read.schema(columns).parquet(store)
+    return stored.join(asked.select(*keys), keys, "left_semi").select(*GENERATION_SCHEMA.names)

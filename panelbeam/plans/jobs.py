@@ -36,7 +36,7 @@ from panelbeam.functions.text import strip_ws
 from panelbeam.session import output_dir
 from panelbeam.sources import csv as cv
 from panelbeam.sources import orders as od
-from panelbeam.sources.tables import ORDER_COL, read_table, spread, table_path
+from panelbeam.sources.tables import ORDER_COL, parquet_order, read_table, spread, table_path
 from panelbeam.spec import CATALOGUE, EDUCATION, ID_COLUMNS
 from panelbeam.streaming import feed as fd
 from panelbeam.streaming import upsert as up
@@ -56,7 +56,7 @@ UPSERT_LOADS_PER_STEP = 6
 
 # Layout version of stored job state; a change of stored format bumps it so
 # that reruns start fresh instead of resuming state they cannot read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
@@ -486,13 +486,25 @@ def csv_sink(spark: SparkSession, d: str) -> DataFrame:
     """Ranked summary written as one CSV with a byte order mark, then read back."""
     dst = job_dir(spark, "csv_sink", d)
     cv.csv_sink(growth_ranking(spark, d), dst, bom=True)
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(rp.SUMMARY_SCHEMA).csv(dst)
+    return cv.read_written(spark, dst, rp.SUMMARY_SCHEMA)
+
+
+def growth_report_file(spark: SparkSession, d: str) -> DataFrame:
+    """The growth report as one plain CSV file that other programs open by its path."""
+    dst = f"{job_dir(spark, 'growth_report_file', d)}/dados_tratados.csv"
+    cv.csv_file(rp.with_report_headers(growth_ranking(spark, d)), dst)
+    return rp.read_report(spark, dst)
+
+
+def growth_ranking_window(spark: SparkSession, d: str, start_year: int = 2005, end_year: int = 2015) -> DataFrame:
+    """Growth of the catalogue's series between two chosen years, ranked within each indicator."""
+    return gr.growth_between(select_indicators(spark, d), start_year, end_year)
 
 
 def education_growth_report(spark: SparkSession, d: str) -> DataFrame:
     """End-to-end report from the wide extract, written as one CSV with a BOM."""
     dst = job_dir(spark, "education_growth_report", d)
-    return rp.run_growth_report(spark, table_path(d, "indicator_wide"), dst, show=False)
+    return rp.run_growth_report(spark, table_path(d, "indicator_wide"), dst)
 
 
 def long_growth_report(spark: SparkSession, d: str) -> DataFrame:
@@ -528,7 +540,9 @@ def commentary_prompts(spark: SparkSession, d: str) -> DataFrame:
 def release_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Monthly loads merged into a keyed cell table; the latest load wins; resumable."""
     target = up.UpsertTarget(spark, job_dir(spark, "release_upsert", d))
-    return up.merge_loads(_long(spark, d, order=True), target, loads_per_step=UPSERT_LOADS_PER_STEP)
+    # The stored order names the file itself, so it still compares when files are added.
+    feed = spread(read_table(spark, d, "indicator_long").select("*", parquet_order()))
+    return up.merge_loads(feed, target, loads_per_step=UPSERT_LOADS_PER_STEP)
 
 
 def stream_clean_long_panel(spark: SparkSession, d: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelbeam.operators.clean import label_codes, select_codes
 from panelbeam.operators.growth import growth_summary, preview
 from panelbeam.plans.cleaning import clean_extract
-from panelbeam.sources.csv import csv_scan, csv_sink
+from panelbeam.sources.csv import csv_scan, csv_sink, read_written
 from panelbeam.sources.tables import spread, with_parquet_order
 from panelbeam.spec import CATALOGUE, EDUCATION, REPORT_HEADERS
 
@@ -67,7 +67,7 @@ def read_extract(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     if len(set(df.columns)) != len(df.columns):
         raise ValueError(f"repeated column names in {path}")
     non_text = [f.name for f in df.schema.fields if f.dataType.simpleString() != "string"]
-    cols = [F.col(c).cast("string").alias(c) if c in non_text else F.col(c) for c in df.columns]
+    cols = [F.col(f"`{c}`").cast("string").alias(c) if c in non_text else F.col(f"`{c}`") for c in df.columns]
     return spread(with_parquet_order(df.select(*cols)))
 
 
@@ -99,7 +99,7 @@ def run_growth_report(
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report file written by ``run_growth_report``."""
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(report_schema()).csv(path)
+    return read_written(spark, path, report_schema())
 
 
 def summary_preview(summary: DataFrame, n: int = 10) -> DataFrame:

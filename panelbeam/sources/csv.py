@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelbeam.functions.text import NULL_TOKENS
 from panelbeam.sources.tables import file_order
+from panelbeam.streaming.store import remove_own, replace_file
 
 BOM = "\ufeff"
 
@@ -98,3 +100,23 @@ def csv_sink(df: DataFrame, path: str, bom: bool = False, single_file: bool = Fa
         writer_df.write.mode("overwrite").options(**options).csv(path)
         return
     writer_df.coalesce(1).write.mode("overwrite").options(**options).csv(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what ``csv_sink`` or ``csv_file`` wrote; empty texts stay apart from nulls."""
+    # Unquoted empty fields are null, and no text can equal the marker.
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", "\u0001")
+    return reader.schema(schema).csv(path)
+
+
+def csv_file(df: DataFrame, path: str) -> None:
+    """Write ``df``, a summary, as one plain CSV file at exactly ``path``, with a byte order mark.
+
+    The file is complete before it takes the place of an earlier one, which
+    stays as it was if the run fails.
+    """
+    spark = df.sparkSession
+    parts = f"{path}-{uuid.uuid4().hex}"
+    csv_sink(df, parts, bom=True)
+    replace_file(spark, spark.read.text(parts).inputFiles()[0], path)
+    remove_own(spark, parts)

@@ -27,8 +27,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, with_order: bool
 
 # A file ordinal and a row index share one long: 2^40 rows per file.
 _ROW_BITS = 40
-# Above this many files the ordinal table is not broadcast; the order column
-# then keeps the file path itself.
+# Above this many files the ordinal table is joined without a broadcast.
 _MAX_BROADCAST_FILES = 200_000
 
 
@@ -48,12 +47,10 @@ def with_parquet_order(df: DataFrame) -> DataFrame:
     row = F.col("_metadata.row_index")
     if len(files) <= 1:
         return df.select("*", row.alias(ORDER_COL))
-    if len(files) > _MAX_BROADCAST_FILES:
-        return df.select("*", parquet_order())
     spark = df.sparkSession
     ordinals = spark.createDataFrame(list(enumerate(files)), "_file_no long, _file string")
     tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), row.alias("_row"))
-    joined = tagged.join(F.broadcast(ordinals), "_file")
+    joined = tagged.join(F.broadcast(ordinals) if len(files) <= _MAX_BROADCAST_FILES else ordinals, "_file")
     order = F.shiftleft(F.col("_file_no"), _ROW_BITS) + F.col("_row")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], order.alias(ORDER_COL))
 

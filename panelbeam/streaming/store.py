@@ -29,6 +29,18 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move the file ``source`` to ``target``, in one step where the store can."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs = jvm.org.apache.hadoop.fs
+    start, end = fs.Path(source), fs.Path(target)
+    store = fs.FileContext.getFileContext(end.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    store.rename(start, end, options)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for a table that may be one file.
 

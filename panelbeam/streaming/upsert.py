@@ -3,7 +3,7 @@
 The target is a folder of versions. Merging writes a full new version and
 then a log entry naming it and the loads it covers; a version without a log
 entry (a stop between the two writes) is ignored and rewritten. Restarting
-reads the log, skips every load already merged and continues. Because
+reads the log, skips every load whose rows are all merged and continues. Because
 "latest wins" only compares (loaded_at, file order), merging a load twice
 gives the same table, and merging several loads at once equals merging them
 one by one.
@@ -80,19 +80,23 @@ class UpsertTarget:
         return self._version
 
     def merged_loads(self) -> DataFrame | None:
-        """Merged loads as ``load_us``: load times in epoch microseconds."""
+        """Merged loads as ``load_us``, in epoch microseconds, and ``merged_rows``, the rows they had."""
         log = self.log()
-        return None if log is None else log.select(F.explode("loads").alias("load_us")).distinct()
+        if log is None:
+            return None
+        loads = log.select(F.explode(F.arrays_zip("loads", "sizes")).alias("l"))
+        return loads.groupBy(F.col("l.loads").alias("load_us")).agg(F.max("l.sizes").alias("merged_rows"))
 
     def table(self) -> DataFrame | None:
         v = self.current_version()
         return None if v == 0 else self.spark.read.parquet(self._data(v))
 
-    def merge(self, rows: DataFrame, loads: list[int]) -> int:
+    def merge(self, rows: DataFrame, loads: list[int], sizes: list[int] | None = None) -> int:
         """Merge typed feed ``rows`` (with file order) covering ``loads``; returns the new version.
 
         ``loads`` are load times in epoch microseconds, exact and free of any
-        time zone.
+        time zone. ``sizes`` are the rows of each load in the feed; a load whose
+        size is unknown is merged again by the next ``merge_loads``.
         """
         v = self.current_version()
         current = self.table()
@@ -101,7 +105,8 @@ class UpsertTarget:
         new = v + 1
         merged.write.mode("overwrite").parquet(self._data(new))
         entry = self.spark.createDataFrame(
-            [(new, [int(x) for x in loads])], "version int, loads array<bigint>"
+            [(new, [int(x) for x in loads], sizes or [0] * len(loads))],
+            "version int, loads array<bigint>, sizes array<bigint>",
         )
         entry.write.mode("append").parquet(self._log)
         self._version = new
@@ -118,13 +123,17 @@ def load_times(rows: DataFrame) -> list[int]:
     return [int(r[0]) for r in loads.collect()]
 
 
-def pending_loads(feed: DataFrame, target: UpsertTarget) -> list[int]:
-    """Load times (epoch microseconds) of the feed not yet merged, oldest first."""
-    loads = feed.select(F.unix_micros("loaded_at").alias("load_us")).distinct()
+def pending_loads(feed: DataFrame, target: UpsertTarget) -> dict[int, int]:
+    """Loads with rows that aren't merged yet, oldest first: load time and rows in the feed.
+
+    A load can arrive in several files. It is merged again as a whole when its
+    number of rows has changed, which is safe because the latest row wins.
+    """
+    loads = feed.groupBy(F.unix_micros("loaded_at").alias("load_us")).agg(F.count("*").alias("rows"))
     done = target.merged_loads()
     if done is not None:
-        loads = loads.join(done, "load_us", "left_anti")
-    return [int(r[0]) for r in loads.orderBy("load_us").collect()]
+        loads = loads.join(done, "load_us", "left").where("merged_rows is null or merged_rows <> rows")
+    return {int(r["load_us"]): int(r["rows"]) for r in loads.orderBy("load_us").collect()}
 
 
 def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step: int = 1) -> DataFrame:
@@ -137,7 +146,8 @@ def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step
     """
     spark = target.spark
     typed = typed_feed(feed_with_order)
-    todo = pending_loads(feed_with_order, target)
+    sizes = pending_loads(feed_with_order, target)
+    todo = list(sizes)
     written: list[int] = []
     if todo:
         # Type the pending rows once; each step then reads only its own loads.
@@ -146,7 +156,7 @@ def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step
     for i in range(0, len(todo), max(1, loads_per_step)):
         step = todo[i : i + loads_per_step]
         rows = staged.where(F.col("_load_us").isin(*step)).drop("_load_us")
-        written.append(target.merge(rows, step))
+        written.append(target.merge(rows, step, [sizes[x] for x in step]))
         for old in written[:-1]:
             remove_own(spark, target._data(old))
         del written[:-1]

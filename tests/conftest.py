@@ -21,7 +21,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelbeam-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelbeam-ckpt-"))
     session.conf.set("panelbeam.output.dir", tempfile.mkdtemp(prefix="panelbeam-out-"))
     yield session
 
