@@ -122,6 +122,7 @@ class _Reader:
 
     def __init__(self, characters: np.ndarray, known: Iterable[str] | None = None):
         self.characters, self.known = characters, None if known is None else set(known)
+        self.starts = {name[:3] for name in self.known or ()}
         self.words: dict[str, tuple[str, ...]] = {}
 
     def _features(self, word: str) -> tuple[str, ...]:
@@ -129,6 +130,8 @@ class _Reader:
             word = restore(word, self.characters)
         found = []
         for letters in LETTERS.findall(word):
+            if self.known is not None and (letters + "$")[:3] not in self.starts:
+                continue
             found += dict.fromkeys([letters[:n] for n in PREFIXES if n <= len(letters)] + [letters + "$"])
         return tuple(found if self.known is None else filter(self.known.__contains__, found))
 
