@@ -7,10 +7,10 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-#: Characters of distinct words that one worker remembers, about 300 MB with their ids.
-CACHE_CHARS = 16_000_000
+#: Characters of distinct words that one worker remembers, about 130 MB with their ids.
+CACHE_CHARS = 7_000_000
 #: Characters of text that are looked up together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 
 
 class WordTokenizer:
