@@ -7,8 +7,8 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-#: Characters of distinct words that one worker remembers, about 130 MB with their ids.
-CACHE_CHARS = 7_000_000
+#: Characters of distinct words that one worker remembers, about 160 MB with their ids.
+CACHE_CHARS = 9_000_000
 #: Characters of text that are looked up together.
 GROUP_CHARS = 2_000_000
 
@@ -28,9 +28,6 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocab_size = self.tokenizer.get_vocab_size()
         self._cache_chars = cache_chars
-        self._clear()
-
-    def _clear(self) -> None:
         self._ids: dict[str, bytes] = {"": b""}
         self._held = 0
 
@@ -54,9 +51,9 @@ class WordTokenizer:
         new = list(pieces.difference(self._ids))
         size = sum(map(len, new))
         if self._held + size > self._cache_chars:
-            self._clear()
-            new = list(pieces.difference(self._ids))
-            size = sum(map(len, new))
+            # Words of this group stay, as common ones are among them.
+            self._ids = {w: self._ids[w] for w in pieces if w in self._ids} | {"": b""}
+            self._held = sum(map(len, self._ids))
         self._held += size
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
