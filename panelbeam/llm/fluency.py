@@ -12,13 +12,15 @@ are averaged, weighted by the words they saw.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelbeam.session import materialize
+
 #: The vocabulary has SIDE squared numbers; 0 stands for all other words, 1 for the outside of a text.
 SIDE, WIDTH, OFFSETS = 64, 16, (-2, -1, 1, 2)
 BATCH, RATE = 512, 0.3
@@ -104,21 +106,41 @@ class WindowNetwork:
         self.places -= rate * (second.T @ second_p)
         self.place_bias -= rate * second_p.sum(0)
         self.bias -= rate * back.sum(0)
-        np.subtract.at(self.chosen, kind, rate * down)
+        _take_off(self.chosen, kind, rate * down)
         # Rare words take larger steps, as few examples move them.
         for k, words in enumerate(around):
-            np.subtract.at(self.inputs[k], words, 8 * rate * back)
+            _take_off(self.inputs[k], words, 8 * rate * back)
+
+
+def number_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``numbers``, the words of the whole text as 16-bit numbers.
+
+    The commonest words of the corpus have numbers of their own. The table is
+    stored, as training and scoring both read it.
+    """
+    common = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(SIDE * SIDE - 2)
+    shared = docs.sparkSession.sparkContext.broadcast({r["word"]: i + 2 for i, r in enumerate(common.collect())})
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        get = shared.value.get
+        for batch in batches:
+            texts = ((t.as_py() or "").lower().split() for t in batch.column(1))
+            numbers = pa.array((np.array([get(w, 0) for w in words], np.uint16).tobytes() for words in texts), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), numbers], names=["doc_id", "numbers"])
 
+    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
+    return materialize(texts.mapInArrow(number, "doc_id long, numbers binary"), "word-numbers")
 
-class _Numbers:
-    """Numbers of the words of a text, with the outside of the text on both ends."""
 
-    def __init__(self, words: Sequence[str]):
-        self.number = {w: i + 2 for i, w in enumerate(words)}
+def _padded(numbers: pa.Array) -> list[np.ndarray]:
+    """The words of each text, with the outside of the text on both ends."""
+    return [np.pad(np.frombuffer(n.as_py(), np.uint16).astype(np.int32), 2, constant_values=1) for n in numbers]
 
-    def read(self, text: str | None) -> np.ndarray:
-        get = self.number.get
-        return np.array([1, 1, *[get(w, 0) for w in (text or "").lower().split()], 1, 1], np.int32)
+
+def _take_off(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Subtract ``values`` from the given rows, repeats included; flat indices are the fast way."""
+    places = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.subtract.at(table.reshape(-1), places.ravel(), values.ravel())
 
 
 def _average(copies: DataFrame) -> DataFrame:
@@ -135,26 +157,23 @@ def _average(copies: DataFrame) -> DataFrame:
     return grouped.groupBy("piece").applyInArrow(mean, schema)
 
 
-def train_fluency(docs: DataFrame, rounds: int = 2, stride: int = 8, text_col: str = "text") -> tuple[list[str], np.ndarray]:
-    """The vocabulary and the network's parameters, learned from every document.
+def train_fluency(numbered: DataFrame, rounds: int = 2, stride: int = 8) -> np.ndarray:
+    """The network's parameters, learned from every document of ``number_words``.
 
     In each round the network learns to predict every ``stride``-th word of each
     text, at another offset each time, with all words as context. Between rounds
     the driver holds one set of parameters, about one megabyte at any scale.
     """
-    common = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(SIDE * SIDE - 2)
-    words = [r["word"] for r in common.collect()]
-    context, flat = docs.sparkSession.sparkContext, WindowNetwork().flat
+    context, flat = numbered.sparkSession.sparkContext, WindowNetwork().flat
     for turn in range(rounds):
-        shared = context.broadcast((words, flat))
+        shared = context.broadcast(flat)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
 
-            words, flat = shared.value
-            numbers, network, seen = _Numbers(words), WindowNetwork(flat.copy()), 0
+            network, seen = WindowNetwork(shared.value.copy()), 0
             for batch in batches:
-                texts = [numbers.read(t.as_py()) for t in batch.column(0)]
+                texts = _padded(batch.column(0))
                 if not texts:
                     continue
                 stream = np.concatenate(texts)
@@ -170,17 +189,15 @@ def train_fluency(docs: DataFrame, rounds: int = 2, stride: int = 8, text_col: s
                 schema=pa.schema([("piece", pa.int32()), ("copy", pa.int64()), ("words", pa.int64()), ("part", pa.binary())]),
             )
 
-        copies = docs.select(text_col).mapInArrow(learn, "piece int, copy long, words long, part binary")
+        copies = numbered.select("numbers").mapInArrow(learn, "piece int, copy long, words long, part binary")
         pieces = _average(copies.where("words > 0")).orderBy("piece").collect()
         if pieces:
             flat = np.frombuffer(b"".join(bytes(p["part"]) for p in pieces), np.float32)
-    return words, flat
+    return flat
 
 
-def score_fluency(
-    docs: DataFrame, words: list[str], flat: np.ndarray, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` for every row.
+def score_fluency(numbered: DataFrame, flat: np.ndarray) -> DataFrame:
+    """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` for every row of ``number_words``.
 
     The first sums the log-probability of each word of the whole text given its
     neighbours, in natural logarithms; the mean divides it by the words, so that
@@ -188,13 +205,12 @@ def score_fluency(
     null mean. Repeated rows score alike; an empty table gives no rows, and
     other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words, flat))
+    shared = numbered.sparkSession.sparkContext.broadcast(flat)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, flat = shared.value
-        numbers, network = _Numbers(words), WindowNetwork(flat)
+        network = WindowNetwork(shared.value)
         for batch in batches:
-            texts = [numbers.read(t.as_py()) for t in batch.column(1)]
+            texts = _padded(batch.column(1))
             sizes = np.array([len(t) - 4 for t in texts], np.int64)
             # Texts are scored together; the two numbers at each end keep them apart.
             each = np.concatenate([np.zeros(2), network.log_likelihood(np.concatenate(texts)), np.zeros(2)]) if texts else np.zeros(0)
@@ -208,4 +224,4 @@ def score_fluency(
             )
 
     schema = "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(score, schema)
+    return numbered.mapInArrow(score, schema)

@@ -79,8 +79,8 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """How well each document's words fit their neighbours, by a model of the whole corpus."""
-    docs = _table(spark, folder, "documents")
-    return fluency.score_fluency(docs, *fluency.train_fluency(docs))
+    numbered = fluency.number_words(_table(spark, folder, "documents"))
+    return fluency.score_fluency(numbered, fluency.train_fluency(numbered))
 
 
 def _held_out() -> Column:
