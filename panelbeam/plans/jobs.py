@@ -14,6 +14,7 @@ many jobs carry the name of the operator they showcase.
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from panelbeam.operators import dedup as dd
 from panelbeam.operators import growth as gr
 from panelbeam.operators import impute as im
 from panelbeam.operators import insights as ins
+from panelbeam.operators import observed as ob
 from panelbeam.operators import quality as qa
+from panelbeam.operators import releases as re
 from panelbeam.operators import reshape as rs
 from panelbeam.operators import synthetic as sy
 from panelbeam.operators.order_stats import exact_median
@@ -33,7 +36,7 @@ from panelbeam.plans import commentary as cm
 from panelbeam.plans import panels as pp
 from panelbeam.plans import report as rp
 from panelbeam.functions.text import strip_ws
-from panelbeam.session import output_dir
+from panelbeam.session import materialize, output_dir
 from panelbeam.sources import csv as cv
 from panelbeam.sources import orders as od
 from panelbeam.sources.tables import ORDER_COL, parquet_order, read_table, spread, table_path
@@ -50,6 +53,8 @@ TOP_K = 10
 MASKED_YEARS = (2012,)
 SYNTHETIC_YEARS = (2010, 2015)
 SYNTHETIC_SEED = 42
+# Loads before this time form the earlier of two compared releases.
+EARLIER_RELEASE = datetime(2018, 1, 1, tzinfo=timezone.utc)
 # Monthly loads merged per committed step of the upsert (half a year).
 UPSERT_LOADS_PER_STEP = 6
 
@@ -362,6 +367,47 @@ def label_from_series_meta(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def country_scorecard(spark: SparkSession, d: str) -> DataFrame:
+    """Per country or area: how many indicators advance or decline, and its typical standing."""
+    return ins.country_scorecard(_summary_all(spark, d))
+
+
+# Observed values and releases ---------------------------------------------------
+
+
+def trend_ranking(spark: SparkSession, d: str) -> DataFrame:
+    """Series ranked by their typical yearly change over observed years only."""
+    return ob.trend_ranking(ob.first_observed(_typed_wide(spark, d)))
+
+
+def subnational_disparity(spark: SparkSession, d: str) -> DataFrame:
+    """How far a country's areas lie apart per indicator and year, beside the national figure."""
+    cells = ob.first_observed(_typed_wide(spark, d), carry=["country_code"])
+    return ob.subnational_disparity(cells, read_table(spark, d, "country_meta"))
+
+
+def extract_feed_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Per indicator, how far extract and feed agree; cells that differ are written to a table."""
+    extract = ob.first_observed(_typed_wide(spark, d), finite=False)
+    feed = up.latest_wins(_typed_long(spark, d)).where("value is not null")
+    matched = materialize(ob.match_cells(extract, feed), "matched-cells")
+    differing = job_dir(spark, "extract_feed_reconciliation", d)
+    matched.where("extract_value <> feed_value").write.mode("overwrite").parquet(differing)
+    return ob.reconciliation(matched)
+
+
+def cell_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of each cell of the feed with its time span, stored as a table."""
+    dst = job_dir(spark, "cell_history", d)
+    re.cell_history(_typed_long(spark, d)).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def rank_movement(spark: SparkSession, d: str, cutoff: datetime = EARLIER_RELEASE) -> DataFrame:
+    """How growth ranks moved between the release before ``cutoff`` and the latest one."""
+    return re.rank_movement(_typed_long(spark, d), cutoff)
+
+
 # Quality reports ---------------------------------------------------------------
 
 
