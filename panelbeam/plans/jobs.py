@@ -29,6 +29,7 @@ from panelbeam.operators import observed as ob
 from panelbeam.operators import quality as qa
 from panelbeam.operators import releases as re
 from panelbeam.operators import reshape as rs
+from panelbeam.operators import revisions as rv
 from panelbeam.operators import synthetic as sy
 from panelbeam.operators.order_stats import exact_median
 from panelbeam.plans import cleaning as cp
@@ -408,6 +409,11 @@ def rank_movement(spark: SparkSession, d: str, cutoff: datetime = EARLIER_RELEAS
     return re.rank_movement(_typed_long(spark, d), cutoff)
 
 
+def release_revision_report(spark: SparkSession, d: str) -> DataFrame:
+    """What each monthly release added, delivered late, revised or repeated per indicator."""
+    return rv.release_revisions(_typed_long(spark, d))
+
+
 # Quality reports ---------------------------------------------------------------
 
 
