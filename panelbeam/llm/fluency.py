@@ -4,7 +4,10 @@ A small network predicts each word from the two words on either side, without
 seeing the word itself; the sum of the log-probabilities of all words scores the
 document. Words have numbers by frequency, and a number is predicted in two
 halves, first its class and then its place in the class, which keeps the
-probabilities exact and the work small. The network is trained in numpy inside
+probabilities exact and the work small. Words too rare for a number of their own
+share one, and a model of spelling, which predicts each byte from the two before
+it, tells them apart: a text of garbled words is unlikely by its letters. The
+network is trained in numpy inside
 Spark tasks: each task improves a copy on its part of the corpus, and the copies
 are averaged, weighted by the words they saw.
 """
@@ -16,16 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelbeam.session import materialize
 
-#: The vocabulary has SIDE squared numbers; 0 stands for all other words, 1 for the outside of a text.
+#: The vocabulary has SIDE squared numbers; 0 stands for words that are spelled out, 1 for the outside of a text.
 SIDE, WIDTH, OFFSETS = 64, 16, (-2, -1, 1, 2)
 BATCH, RATE = 512, 0.3
 #: Parameters in a piece that is averaged by itself, and copies that are averaged together.
 PIECE, FAN_IN = 1 << 14, 512
+#: Ends a word and stands before it; no word holds a space.
+SPACE = 32
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -49,6 +55,59 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of ``words`` and the space after each word, and the two bytes before as one number."""
+    codes = np.frombuffer(f"  {' '.join(words)} ".encode(), np.uint8)
+    before = codes[:-2].astype(np.int32) * 256 + codes[1:-1]
+    before[codes[1:-1] == SPACE] = SPACE * 257  # a word doesn't depend on the spelling of the last
+    return before, codes[2:]
+
+
+class SpellingModel:
+    """Log-probability of each byte after each two, backed off to shorter runs."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        pairs, at = np.unique(grams // 256, return_inverse=True)
+        two, one = np.zeros((len(pairs), 256)), np.zeros((256, 256))
+        two[at, grams % 256] = counts
+        np.add.at(one, pairs % 256, two)
+        known = (one.sum(0) + 1) / (one.sum() + 256)
+        one = (one + 5 * known) / (one.sum(1, keepdims=True) + 5)
+        two = (two + 5 * one[pairs % 256]) / (two.sum(1, keepdims=True) + 5)
+        self.table = np.log(np.concatenate([one, two])).astype(np.float32)
+        #: Row of each pair; those never seen have the row of their last byte.
+        self.rows = np.tile(np.arange(256, dtype=np.int32), 256)
+        self.rows[pairs] = 256 + np.arange(len(pairs))
+
+    def log_likelihood(self, words: list[str]) -> float:
+        """Sum over all ``words``."""
+        if not words:
+            return 0.0
+        before, codes = _spelled(words)
+        return float(self.table[self.rows[before], codes].sum(dtype=np.float64))
+
+
+def learn_spelling(counts: DataFrame, numbered: Broadcast) -> SpellingModel:
+    """The spelling of all words of ``word_counts`` that have no number, weighted by how often they occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = numbered.value
+        for batch in batches:
+            rare = [(w, n) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in known]
+            if not rare:
+                continue
+            words, times = zip(*rare)
+            before, codes = _spelled(words)
+            grams, at = np.unique(before * 256 + codes, return_inverse=True)
+            total = np.zeros(len(grams), np.int64)
+            np.add.at(total, at, np.repeat(times, [len(w.encode()) + 1 for w in words]))
+            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int32()), pa.array(total)], names=["gram", "n"])
+
+    # Text in UTF-8 has few of the possible runs of three bytes.
+    found = counts.mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    return SpellingModel(found["gram"].to_numpy(np.int64), found["n"].to_numpy())
+
+
 class WindowNetwork:
     """Parameters in one array, and views of it."""
 
@@ -113,23 +172,32 @@ class WindowNetwork:
 
 
 def number_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``numbers``, the words of the whole text as 16-bit numbers.
+    """``doc_id``, ``numbers`` (the words of the whole text as 16-bit numbers) and ``spelling``.
 
-    The commonest words of the corpus have numbers of their own. The table is
-    stored, as training and scoring both read it.
+    The commonest words of the corpus have numbers of their own; ``spelling`` is
+    the log-probability of the letters of all others. The table is stored, as
+    training and scoring both read it.
     """
-    common = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(SIDE * SIDE - 2)
-    shared = docs.sparkSession.sparkContext.broadcast({r["word"]: i + 2 for i, r in enumerate(common.collect())})
+    context = docs.sparkSession.sparkContext
+    counts = materialize(word_counts(docs, text_col), "word-counts")
+    common = counts.orderBy(F.desc("n"), "word").limit(SIDE * SIDE - 2)
+    shared = context.broadcast({r["word"]: i + 2 for i, r in enumerate(common.collect())})
+    letters = context.broadcast(learn_spelling(counts, shared))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = shared.value.get
+        get, spelling = shared.value.get, letters.value
         for batch in batches:
-            texts = ((t.as_py() or "").lower().split() for t in batch.column(1))
-            numbers = pa.array((np.array([get(w, 0) for w in words], np.uint16).tobytes() for words in texts), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), numbers], names=["doc_id", "numbers"])
+            numbers, spelled = [], []
+            for text in batch.column(1):
+                words = (text.as_py() or "").lower().split()
+                found = [get(w, 0) for w in words]
+                numbers.append(np.array(found, np.uint16).tobytes())
+                spelled.append(spelling.log_likelihood([w for w, n in zip(words, found) if not n]))
+            columns = [batch.column(0), pa.array(numbers, pa.binary()), pa.array(spelled, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "numbers", "spelling"])
 
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    return materialize(texts.mapInArrow(number, "doc_id long, numbers binary"), "word-numbers")
+    return materialize(texts.mapInArrow(number, "doc_id long, numbers binary, spelling double"), "word-numbers")
 
 
 def _padded(numbers: pa.Array) -> list[np.ndarray]:
@@ -200,7 +268,7 @@ def score_fluency(numbered: DataFrame, flat: np.ndarray) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` for every row of ``number_words``.
 
     The first sums the log-probability of each word of the whole text given its
-    neighbours, in natural logarithms; the mean divides it by the words, so that
+    neighbours, in natural logarithms, with the spelling of rare words; the mean divides it by the words, so that
     texts of any length compare. Null and empty texts have no words, sum 0 and a
     null mean. Repeated rows score alike; an empty table gives no rows, and
     other columns are ignored.
@@ -216,7 +284,7 @@ def score_fluency(numbered: DataFrame, flat: np.ndarray) -> DataFrame:
             each = np.concatenate([np.zeros(2), network.log_likelihood(np.concatenate(texts)), np.zeros(2)]) if texts else np.zeros(0)
             running = np.concatenate([[0.0], np.cumsum(each)])
             starts = np.cumsum(sizes + 4) - sizes - 2
-            total = running[starts + sizes] - running[starts]
+            total = running[starts + sizes] - running[starts] + batch.column(2).to_numpy()
             mean = pa.array(total / np.maximum(sizes, 1), mask=sizes == 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(total), mean],

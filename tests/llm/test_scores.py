@@ -50,6 +50,17 @@ def test_shuffled_words_are_less_fluent(spark, odd_docs, no_docs):
     assert fluency.score_fluency(numbered, fluency.train_fluency(numbered)).count() == 0
 
 
+def test_made_up_words_are_less_fluent_than_prose(spark):
+    # The words of random letters are made up for the test; most are too rare for a number of their own.
+    rng = np.random.default_rng(1)
+    garbled = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(200)) for _ in range(100)]
+    prose = [" ".join(rng.choice(WORDS, 200)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(prose + garbled)), "doc_id long, text string")
+    numbered = fluency.number_words(docs)
+    found = {r["doc_id"]: r["mean_log_likelihood"] for r in fluency.score_fluency(numbered, fluency.train_fluency(numbered)).collect()}
+    assert min(found[i] for i in range(100)) > max(found[i] for i in range(100, 200))
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("b", None, 1000)], "k string, l string, tokens long")
     found = mixture.allocate(leaves, ["k", "l"], {("a",): 3.0}, 400, 1).collect()
