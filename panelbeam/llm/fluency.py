@@ -127,25 +127,28 @@ class WindowNetwork:
 
     @staticmethod
     def _softmax(scores: np.ndarray) -> np.ndarray:
-        scores -= scores.max(1, keepdims=True)
+        # Scores are small; the bounds only rule out overflow and cost less than each row's maximum.
+        np.clip(scores, -80, 80, out=scores)
         np.exp(scores, out=scores)
-        scores /= scores.sum(1, keepdims=True)
+        scores /= (scores @ np.ones(SIDE, np.float32))[:, None]
         return scores
 
     def _forward(self, padded: np.ndarray, at: np.ndarray) -> tuple:
         """Hidden layer and the probabilities of both halves for the words at ``at``."""
-        around = [padded[at + o] for o in OFFSETS]
-        hidden = self.bias + sum(self.inputs[k][w] for k, w in enumerate(around))
+        around = [padded.take(at + o) for o in OFFSETS]
+        hidden = self.inputs[0].take(around[0], 0)
+        for table, words in zip(self.inputs[1:], around[1:]):
+            hidden += table.take(words, 0)
+        hidden += self.bias
         np.tanh(hidden, out=hidden)
-        kind = padded[at] // SIDE
-        second = hidden + self.chosen[kind]
+        second = hidden + self.chosen.take(padded.take(at) // SIDE, 0)
         return around, hidden, second, self._softmax(hidden @ self.classes + self.class_bias), self._softmax(second @ self.places + self.place_bias)
 
     def log_likelihood(self, padded: np.ndarray) -> np.ndarray:
         """Log-probability of each word but the two at either end, which pad the text."""
         out = []
-        for start in range(2, len(padded) - 2, 8192):
-            at = np.arange(start, min(start + 8192, len(padded) - 2))
+        for start in range(2, len(padded) - 2, 1024):
+            at = np.arange(start, min(start + 1024, len(padded) - 2))
             *_, first, second = self._forward(padded, at)
             rows = np.arange(len(at))
             out.append(np.log(first[rows, padded[at] // SIDE] + 1e-30) + np.log(second[rows, padded[at] % SIDE] + 1e-30))
@@ -159,12 +162,12 @@ class WindowNetwork:
         second_p[rows, padded[at] % SIDE] -= 1
         down = second_p @ self.places.T
         back = (first_p @ self.classes.T + down) * (1 - hidden**2)
-        rate = np.float32(RATE / len(at))
+        rate, each = np.float32(RATE / len(at)), np.ones(len(at), np.float32)
         self.classes -= rate * (hidden.T @ first_p)
-        self.class_bias -= rate * first_p.sum(0)
+        self.class_bias -= rate * (each @ first_p)
         self.places -= rate * (second.T @ second_p)
-        self.place_bias -= rate * second_p.sum(0)
-        self.bias -= rate * back.sum(0)
+        self.place_bias -= rate * (each @ second_p)
+        self.bias -= rate * (each @ back)
         _take_off(self.chosen, kind, rate * down)
         # Rare words take larger steps, as few examples move them.
         for k, words in enumerate(around):
@@ -225,11 +228,12 @@ def _average(copies: DataFrame) -> DataFrame:
     return grouped.groupBy("piece").applyInArrow(mean, schema)
 
 
-def train_fluency(numbered: DataFrame, rounds: int = 2, stride: int = 8) -> np.ndarray:
-    """The network's parameters, learned from every document of ``number_words``.
+def train_fluency(numbered: DataFrame, rounds: int = 2, stride: int = 2) -> np.ndarray:
+    """The network's parameters, learned from every word of ``number_words``.
 
-    In each round the network learns to predict every ``stride``-th word of each
-    text, at another offset each time, with all words as context. Between rounds
+    In each round the network learns to predict every ``stride``-th word, at
+    another offset each time, with all words as context; with as many rounds as
+    the stride, each word is learned once. Between rounds
     the driver holds one set of parameters, about one megabyte at any scale.
     """
     context, flat = numbered.sparkSession.sparkContext, WindowNetwork().flat

@@ -61,6 +61,13 @@ def test_made_up_words_are_less_fluent_than_prose(spark):
     assert min(found[i] for i in range(100)) > max(found[i] for i in range(100, 200))
 
 
+def test_words_at_all_places_are_learned(spark):
+    docs = spark.createDataFrame([(i, " ".join(["one two three four five six seven eight"] * 40)) for i in range(600)], "doc_id long, text string")
+    numbered = fluency.number_words(docs)
+    found = fluency.score_fluency(numbered, fluency.train_fluency(numbered)).first()
+    assert found["n_words"] == 320 and found["mean_log_likelihood"] > -1
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("b", None, 1000)], "k string, l string, tokens long")
     found = mixture.allocate(leaves, ["k", "l"], {("a",): 3.0}, 400, 1).collect()
