@@ -27,18 +27,23 @@ SIGNS = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
-#: Prices, as negative natural logarithms, of a sign for a letter, of a sign that means itself, and of a space or repeat.
+#: Prices, as negative natural logarithms, of a sign for a letter or a needless double letter, of a sign that means
+#: itself, and of a space or longer repeat.
 SWAP, LITERAL, NOISE = 2.0, 3.0, 1.0
 #: The language model knows 26 letters and one symbol for all else, in runs of four.
 SYMBOLS, ORDER = 27, 4
 LETTERS = re.compile(r"[^\W\d_]+")
-SPACED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
-DISGUISED = re.compile(r"(?:\w[.*_-]){2,}\w\b|(\w)\1\1|[a-z][0-9@$!|+€]+[a-z0-9@$]|(?<![a-z])[0-9@$€]+[a-z]")
+SPACED = re.compile(r"(?<!\S)[\w@$!|+€](?:\s+[\w@$!|+€]){2,}(?!\S)")
+#: A sign, a separator inside the word or a repeated letter.
+DISGUISED = re.compile(r"[0-9@$!|+€]|[^\W_][.*_-]+[^\W_]|([^\W\d_])\1")
 #: Longest word that is taken for disguised; keys and hashes are longer.
 LONGEST = 40
 PREFIXES = range(3, 9)
 #: Tasks that share the labelled sample, whose size is bounded.
 SAMPLE_TASKS = 32
+#: One letter for all signs and letters that can be read alike; separators vanish.
+ALIKE = str.maketrans({sign: letters[0] for sign, letters in SIGNS.items()} | {"l": "i"} | dict.fromkeys(" .*_-", ""))
+REPEATED = re.compile(r"(.)\1+")
 TO_SYMBOL = bytes((c - 96 if 97 <= c <= 122 else 0) for c in range(256))
 
 
@@ -83,7 +88,7 @@ def _readings(word: str) -> list[list[tuple[str, float]]]:
             options = [(letter, SWAP) for letter in SIGNS[sign]] + [(sign, LITERAL)]
             places += [options] * min(size, 2) if size < 3 else [options]
         elif sign.isalpha():
-            places.append([(sign * size, 0.0)] if size < 3 else [(sign, NOISE), (sign * 2, NOISE)])
+            places.append([[(sign, 0.0)], [(sign * 2, 0.0), (sign, SWAP)], [(sign, NOISE), (sign * 2, NOISE)]][min(size, 3) - 1])
         else:
             places.append([("", NOISE), (" ", NOISE)] if sign in " .*_-" else [(run[0], 0.0)])
     return places
@@ -108,6 +113,11 @@ def restore(word: str, model: np.ndarray) -> str:
     return max(paths.values())[1].rstrip("\n")
 
 
+def _outline(word: str) -> str:
+    """What all readings of ``word`` have in common."""
+    return REPEATED.sub(r"\1", word.translate(ALIKE))
+
+
 @dataclass
 class ToxicityModel:
     """Language model, weight of each word beginning, and the bias of the score."""
@@ -123,10 +133,20 @@ class _Reader:
     def __init__(self, characters: np.ndarray, known: Iterable[str] | None = None):
         self.characters, self.known = characters, None if known is None else set(known)
         self.starts = {name[:3] for name in self.known or ()}
+        self.outlines = {_outline(start.rstrip("$")) for start in self.starts}
         self.words: dict[str, tuple[str, ...]] = {}
 
+    def _matters(self, word: str) -> bool:
+        """Whether any reading of ``word`` can have a known feature; most have none and needn't be restored."""
+        if self.known is None:
+            return True
+        outline = _outline(word)
+        return any(outline[i : i + n] in self.outlines for i in range(len(outline)) for n in (1, 2, 3))
+
     def _features(self, word: str) -> tuple[str, ...]:
         if len(word) <= LONGEST and DISGUISED.search(word):
+            if not self._matters(word):
+                return ()
             word = restore(word, self.characters)
         found = []
         for letters in LETTERS.findall(word):
@@ -140,7 +160,9 @@ class _Reader:
         text = (text or "").lower()
         words = Counter(text.split())
         for span in SPACED.finditer(text):
-            words.update(restore(span[0][i : i + 200], self.characters) for i in range(0, len(span[0]), 200))
+            letters = " ".join(span[0].split())
+            if self._matters(letters):
+                words.update(restore(letters[i : i + 200], self.characters) for i in range(0, len(letters), 200))
         if len(self.words) > 300_000:
             self.words.clear()
         total: Counter = Counter()

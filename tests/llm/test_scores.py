@@ -50,6 +50,16 @@ def test_shuffled_words_are_less_fluent(spark, odd_docs, no_docs):
     assert fluency.score_fluency(numbered, fluency.train_fluency(numbered)).count() == 0
 
 
+def test_each_disguise_is_seen_through(spark, corpus):
+    model = toxicity.train_toxicity(corpus.drop("toxic"), corpus.select("doc_id", "toxic"))
+    # Disguises made up for the test: leading and final signs, one separator, double letters, wide spacing.
+    texts = ["!diot", "|diot", "s+upid", "+he idio+", "i.diot", "st-upid", "iidiot", "moroon", "i  d  i  o  t", "m\to\nr o n", "! d i o t"]
+    plain = ["the small green hills", "+he small", "gr33n hills!", "a  l a r g e  dog", "cat-and-dog", "1234"]
+    frame = spark.createDataFrame(list(enumerate(texts + plain)), "doc_id long, text string")
+    found = {(texts + plain)[r["doc_id"]]: r["toxicity"] > 0.5 for r in toxicity.score_toxicity(frame, model).collect()}
+    assert found == dict.fromkeys(texts, True) | dict.fromkeys(plain, False)
+
+
 def test_made_up_words_are_less_fluent_than_prose(spark):
     # The words of random letters are made up for the test; most are too rare for a number of their own.
     rng = np.random.default_rng(1)
