@@ -248,7 +248,7 @@ def render(root: Node) -> str:
     """The text of a tree, without recursion, as pages may nest very deeply."""
     lines = Lines()
     work: list[tuple] = [("open", root, False)]
-    outer: list[tuple[Lines, list]] = []  # what surrounds each table, and its rows
+    outer: list[tuple[Lines, list, Lines]] = []  # what surrounds each table, its rows, and its text outside cells
     lists: list[list] = []
     while work:
         step, node, keep = work.pop()
@@ -266,8 +266,8 @@ def render(root: Node) -> str:
                 lines.text(node.attrs.get("value") or "", False)
             elif tag == "table":
                 lines.block(True)
-                outer.append((lines, []))
-                lines = Lines()
+                outer.append((lines, [], Lines()))
+                lines = outer[-1][2]
             elif tag == "tr" and outer:
                 outer[-1][1].append([])
             elif tag in ("td", "th") and outer:
@@ -291,7 +291,7 @@ def render(root: Node) -> str:
             tag = node.tag
             if tag == "table":
                 rest = lines.result()
-                lines, rows = outer.pop()
+                lines, rows, _ = outer.pop()
                 for line in [*rest, *align(rows)]:
                     lines.parts = [line] if line else []
                     lines.line(True)
@@ -299,7 +299,7 @@ def render(root: Node) -> str:
             elif tag in ("td", "th") and outer:
                 cell = node.number("colspan", 1, 1000) or 1, node.number("rowspan", 1, 65534) or 1, lines.result()
                 outer[-1][1][-1].append(cell)
-                lines = Lines()
+                lines = outer[-1][2]
             elif tag in BLOCKS:
                 lines.block(tag in PARAGRAPHS and not (tag in ("ul", "ol") and len(lists) > 1))
             if tag in ("ul", "ol", "menu"):

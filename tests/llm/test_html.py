@@ -13,6 +13,8 @@ PAGES = {
     "<ul><li>a<li>b<ol start=3><li>x<li>y</ol><li>c</ul>": "- a\n- b\n  3. x\n  4. y\n- c",
     "<table><tr><th>name<th>n<tr><td>apple<td>1<tr><td>fig<td>22</table>": "name   n\napple  1\nfig    22",
     "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td colspan=2>wide one<td>z</table>": "a  b\n   c\nwide one  z",
+    "<table><caption>Results</caption><tr><td>a</table>": "Results\na",
+    "<table><caption>Out<tr><td>a<td><table><caption>In<tr><td>b</table><tr><td>c</table>": "Out\na  In\n   b\nc",
     "x<span hidden>no</span><i style='display: none'>no</i><i style='visibility:hidden'>no</i>y": "xy",
     "<pre>a\n  b</pre>": "a\n  b",
     "a<br>b<br><br>c": "a\nb\n\nc",
