@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set(
-    "audio canvas datalist head iframe math noembed noframes noscript object rp script style svg template title video".split()
+    "audio canvas datalist head iframe noembed noframes noscript object rp script style template title video".split()
+)
+#: Drawings and formulas have rules of their own, except in the elements that hold text or HTML.
+FOREIGN = {"svg", "math"}
+TEXT_HOLDERS = set("annotation-xml desc foreignobject mi mn mo ms mtext title".split())
+FOREIGN_HIDDEN = set("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol title".split())
+#: HTML elements whose start tags end a drawing or formula that was left open.
+LEAVES_FOREIGN = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
 )
 HEAD_ONLY = set("base head link meta noscript script style template title".split())
 PARAGRAPHS = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
@@ -100,6 +109,12 @@ class TreeBuilder(HTMLParser):
         self.open.append(node)
         self.count[tag] += 1
 
+    def _foreign(self) -> bool:
+        """Whether the place is in a drawing or formula, outside the parts that hold text or HTML."""
+        if not any(self.count[t] for t in FOREIGN):
+            return False
+        return next((n.tag in FOREIGN for n in reversed(self.open) if n.tag in FOREIGN | TEXT_HOLDERS), False)
+
     def _home(self, tag: str) -> list:
         """Children to append to; what a table can't hold goes before it."""
         last = self.open[-1]
@@ -111,6 +126,10 @@ class TreeBuilder(HTMLParser):
         return last.children
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while tag in LEAVES_FOREIGN and self._foreign():
+            self._cut(max(i for i, n in enumerate(self.open) if n.tag in FOREIGN))
+        if tag in FOREIGN_HIDDEN and self._foreign():
+            attrs = [*attrs, ("hidden", None)]
         if tag in ("html", "body"):
             self._end({"head"}, set())
             if tag == "body" and len(self.open) == 1:
@@ -132,7 +151,11 @@ class TreeBuilder(HTMLParser):
             self._push(tag, dict(attrs))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only drawings, formulas and their parts can close themselves."""
+        closes = tag in FOREIGN or tag not in LEAVES_FOREIGN and self._foreign()
         self.handle_starttag(tag, attrs)
+        if closes and len(self.open) > 1 and self.open[-1].tag == tag:
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -150,6 +173,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag in TABLE_PARTS and not data.strip():
             return
+        if not data.strip() and not self.count["text"] and self._foreign():
+            return
         if self.open[-1].tag == "head" and data.strip():
             self._end({"head"}, set())
         self._home("#text").append(data)
@@ -262,6 +287,8 @@ def render(root: Node) -> str:
             work.append(("close", node, keep))
             if tag == "br":
                 lines.line(True)
+            elif tag == "text":
+                lines.text(" ", False)  # labels of a drawing stand apart
             elif tag == "input" and (node.attrs.get("type") or "text").lower() in ("text", "submit", "reset", "button", "search", "email", "url"):
                 lines.text(node.attrs.get("value") or "", False)
             elif tag == "table":
@@ -296,6 +323,8 @@ def render(root: Node) -> str:
                     lines.parts = [line] if line else []
                     lines.line(True)
                 lines.block(True)
+            elif tag == "text":
+                lines.text(" ", False)
             elif tag in ("td", "th") and outer:
                 cell = node.number("colspan", 1, 1000) or 1, node.number("rowspan", 1, 65534) or 1, lines.result()
                 outer[-1][1][-1].append(cell)

@@ -15,6 +15,10 @@ PAGES = {
     "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td colspan=2>wide one<td>z</table>": "a  b\n   c\nwide one  z",
     "<table><caption>Results</caption><tr><td>a</table>": "Results\na",
     "<table><caption>Out<tr><td>a<td><table><caption>In<tr><td>b</table><tr><td>c</table>": "Out\na  In\n   b\nc",
+    "<svg><title>no</title><defs><text>no</text></defs><g> <text>Jan</text><text>Feb</text></g></svg>": "Jan Feb",
+    "<math><semantics><mrow><mi>x</mi> <mo>=</mo> <mn>1</mn></mrow><annotation>no</annotation></semantics></math>": "x=1",
+    "a<svg/>b<math/>c<svg><desc/><path/><text>d</text></svg>": "abc d",
+    "<div>a<svg><defs><g><p>b</div>c": "a\n\nb\n\nc",
     "x<span hidden>no</span><i style='display: none'>no</i><i style='visibility:hidden'>no</i>y": "xy",
     "<pre>a\n  b</pre>": "a\n  b",
     "a<br>b<br><br>c": "a\nb\n\nc",
