@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of corpus tables, each a function of (spark, folder).
 
-The folder holds ``documents``, ``pages``, ``labels`` and ``embeddings`` as
-``<name>.parquet``. Every job reads its whole table. Tokenizer files come from
+The folder holds ``documents``, ``pages``, ``labels``, ``embeddings`` and
+``benchmark`` as ``<name>.parquet``. Every job reads its whole table. Tokenizer files come from
 the folder named by the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbeam.llm import exact_dedup, fluency, html_text, mixture, packing, simhash, token_files, toxicity, vector_search, warc
+from panelbeam.llm import (
+    divergence, exact_dedup, fluency, html_text, language, lexical, mixture, packing, simhash, token_files, toxicity, vector_search, warc,
+)
 
 #: Documents that score at least this much are toxic.
 TOXIC = 0.7
@@ -116,3 +118,21 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches, by inner product, of every vector whose id is divisible by 50."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words each one favours."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, and whether it was held out from the samples of the languages."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language.identify_languages(docs.select("doc_id", "text"), language.sample_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents whose words fit each benchmark item best."""
+    return lexical.search(lexical.build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
