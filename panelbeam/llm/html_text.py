@@ -50,7 +50,7 @@ ENDS = {
 } | {t: ({"td", "th", "tr", "thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}) for t in ("thead", "tbody", "tfoot")}
 TABLE_PARTS = {"table", "thead", "tbody", "tfoot", "tr"}
 SPACE = re.compile(r"[ \t\n\r\f]+")
-#: Columns are padded to their widest cell up to this many characters.
+#: Columns are as wide as their widest cell up to this many characters; what follows a wider cell goes below it.
 COLUMN = 40
 
 
@@ -62,16 +62,29 @@ class Node:
     def __init__(self, tag: str, attrs: dict[str, str | None]):
         self.tag, self.attrs, self.children = tag, attrs, []
 
+    def style(self) -> str:
+        return re.sub(r"\s", "", self.attrs.get("style") or "").lower()
+
     def hidden(self) -> bool:
-        style = re.sub(r"\s", "", self.attrs.get("style") or "").lower()
+        """Whether neither the element nor anything in it shows."""
         return (
             self.tag in HIDDEN
             or "hidden" in self.attrs
             or (self.tag == "dialog" and "open" not in self.attrs)
-            or "display:none" in style
-            or bool(re.search("visibility:(hidden|collapse)", style))
+            or "display:none" in self.style()
         )
 
+    def shows(self, outer: bool) -> bool:
+        """Whether text right in the element shows, if that of its parent does so by ``outer``."""
+        found = re.findall("visibility:(visible|hidden|collapse)", self.style()) if self.attrs.get("style") else []
+        return found[-1] == "visible" if found else outer
+
+    def shown_children(self) -> list:
+        """The children; of closed details only the summary."""
+        if self.tag == "details" and "open" not in self.attrs:
+            return [n for n in self.children if isinstance(n, Node) and n.tag == "summary"][:1]
+        return self.children
+
     def number(self, name: str, default: int, most: int) -> int:
         digits = re.match(r"\s*(\d{1,9})", self.attrs.get(name) or "")
         return min(int(digits[1]), most) if digits else default
@@ -143,6 +156,8 @@ class TreeBuilder(HTMLParser):
             self._end(*ENDS[tag])
         if tag in TABLE_ONLY and next((n.tag for n in reversed(self.open) if n.tag in SCOPES), "html") != "table":
             return
+        if tag in TABLE_ONLY:  # what was left open between the table's parts ends
+            self._cut(1 + max(i for i, n in enumerate(self.open) if n.tag in TABLE_PARTS))
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             self._push("tr", {})
         if tag in VOID:
@@ -253,6 +268,12 @@ def align(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
         for at, (columns, lines) in cells.items():
             if columns == 1:
                 widths[at] = max(widths.get(at, 0), min(COLUMN, max(map(len, lines), default=0)))
+    for cells in placed:
+        for at, (columns, lines) in cells.items():
+            if columns > 1 and at + columns in cells:  # a cell over several columns widens the last one
+                others = sum(widths[c] + 2 for c in range(at, at + columns - 1) if c in widths)
+                wanted = min(COLUMN, max(map(len, lines), default=0)) - others
+                widths[at + columns - 1] = max(widths.get(at + columns - 1, 0), wanted)
     starts, x = {}, 0
     for at in range(max((at for cells in placed for at in cells), default=-1) + 1):
         starts[at] = x
@@ -263,8 +284,10 @@ def align(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
             line = ""
             for at, (_, lines) in cells.items():
                 if k < len(lines) and lines[k]:
-                    line = line.ljust(starts[at]) if len(line) < starts[at] or not line else line + "  "
-                    line += lines[k]
+                    if line and len(line) >= starts[at]:
+                        out.append(line)
+                        line = ""
+                    line = line.ljust(starts[at]) + lines[k]
             out.append(line)
     return out
 
@@ -272,24 +295,26 @@ def align(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
 def render(root: Node) -> str:
     """The text of a tree, without recursion, as pages may nest very deeply."""
     lines = Lines()
-    work: list[tuple] = [("open", root, False)]
+    work: list[tuple] = [("open", root, False, True)]
     outer: list[tuple[Lines, list, Lines]] = []  # what surrounds each table, its rows, and its text outside cells
+    around: list[Lines] = []  # what surrounds each open cell
     lists: list[list] = []
     while work:
-        step, node, keep = work.pop()
+        step, node, keep, shown = work.pop()
         if step == "text":
-            lines.text(node, keep)
+            if shown:
+                lines.text(node, keep)
         elif step == "open":
             if node.hidden():
                 continue
-            tag = node.tag
+            tag, shown = node.tag, node.shows(shown)
             keep = keep or tag in ("pre", "textarea")
-            work.append(("close", node, keep))
+            work.append(("close", node, keep, shown))
             if tag == "br":
                 lines.line(True)
             elif tag == "text":
                 lines.text(" ", False)  # labels of a drawing stand apart
-            elif tag == "input" and (node.attrs.get("type") or "text").lower() in ("text", "submit", "reset", "button", "search", "email", "url"):
+            elif tag == "input" and shown and (node.attrs.get("type") or "text").lower() in ("text", "submit", "reset", "button", "search", "email", "url"):
                 lines.text(node.attrs.get("value") or "", False)
             elif tag == "table":
                 lines.block(True)
@@ -298,6 +323,7 @@ def render(root: Node) -> str:
             elif tag == "tr" and outer:
                 outer[-1][1].append([])
             elif tag in ("td", "th") and outer:
+                around.append(lines)
                 lines = Lines()
             elif tag in BLOCKS:
                 nested = tag in ("ul", "ol") and bool(lists)
@@ -312,8 +338,8 @@ def render(root: Node) -> str:
                 lines.indents.append(" " * len(lines.marker))
             elif tag in ("dd", "blockquote"):
                 lines.indents.append("  ")
-            for child in reversed(node.children):
-                work.append(("text" if isinstance(child, str) else "open", child, keep))
+            for child in reversed(node.shown_children()):
+                work.append(("text" if isinstance(child, str) else "open", child, keep, shown))
         else:
             tag = node.tag
             if tag == "table":
@@ -328,7 +354,7 @@ def render(root: Node) -> str:
             elif tag in ("td", "th") and outer:
                 cell = node.number("colspan", 1, 1000) or 1, node.number("rowspan", 1, 65534) or 1, lines.result()
                 outer[-1][1][-1].append(cell)
-                lines = outer[-1][2]
+                lines = around.pop()
             elif tag in BLOCKS:
                 lines.block(tag in PARAGRAPHS and not (tag in ("ul", "ol") and len(lists) > 1))
             if tag in ("ul", "ol", "menu"):

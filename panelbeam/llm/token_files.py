@@ -154,8 +154,8 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([row])
 
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The ranges are found from the ids alone, without reading the texts.
+    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     files = materialize(ordered.mapInArrow(write, "part long, file string, n_docs long, n_tokens long"), "token-index")
     # One row for each file: this window runs over the index, not over documents.
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))

@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
-#: Characters of distinct words that one worker remembers, about 160 MB with their ids.
-CACHE_CHARS = 9_000_000
-#: Characters of text that are looked up together.
-GROUP_CHARS = 2_000_000
+#: Characters of distinct words that one worker remembers, about 120 MB with their ids.
+CACHE_CHARS = 6_000_000
+#: Characters of text that are looked up together, and new words that are encoded together.
+GROUP_CHARS, NEW_WORDS = 2_000_000, 8192
+_BYTES = np.arange(256)
+_UPPER = (65 <= _BYTES) & (_BYTES <= 90)
+_LETTER = _UPPER | (97 <= _BYTES) & (_BYTES <= 122)
+_BLANK = (_BYTES == 32) | (_BYTES == 10)
+_SIGN = (_BYTES < 128) & ~_LETTER & ~_BLANK
+_LOWER = (_BYTES + 32 * _UPPER).astype(np.uint8)
 
 
 class WordTokenizer:
-    """Ids of whole texts from a ``tokenizers`` file whose tokens never span white space.
+    """Ids of whole texts from a ``tokenizers`` file that ignores case and white space.
 
-    Such a tokenizer gives each blank-separated piece of a text the same ids
-    wherever it stands, so every distinct piece is encoded once and remembered.
-    The result equals encoding the whole text with ``add_special_tokens=False``.
+    The tokens of such a tokenizer span neither white space nor a change from
+    letters to signs. So a text is cut there, and every distinct piece, with A-Z
+    in lower case, is encoded once and remembered. The result equals encoding
+    the whole text with ``add_special_tokens=False``.
     """
 
     def __init__(self, path: str, cache_chars: int = CACHE_CHARS):
@@ -27,8 +36,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocab_size = self.tokenizer.get_vocab_size()
+        self._special = [re.compile(re.escape(t.content.encode())) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._cache_chars = cache_chars
-        self._ids: dict[str, bytes] = {"": b""}
+        self._ids: dict[str, bytes] = {}
         self._held = 0
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -39,27 +49,53 @@ class WordTokenizer:
         """The ids of each text; many texts are looked up together, as that is faster."""
         group, size = [], 0
         for text in texts:
-            group.append((text or "").replace("\n", " ").split(" "))
-            size += len(text or "")
+            group.append((text or "").encode())
+            size += len(group[-1])
             if size > GROUP_CHARS:
                 yield from self._look_up(group)
                 group, size = [], 0
-        yield from self._look_up(group)
-
-    def _look_up(self, group: list[list[str]]) -> Iterator[np.ndarray]:
-        pieces = set().union(*group)
-        new = list(pieces.difference(self._ids))
+        if group:
+            yield from self._look_up(group)
+
+    def _look_up(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        raw = np.frombuffer(joined, np.uint8)
+        inside, letter = ~_BLANK[raw], _LETTER[raw]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1] | letter[:-1] & _SIGN[raw[1:]]
+        for special in self._special:
+            for place in special.finditer(joined):
+                begins[place.start() + 1 : place.end()] = False
+        heads = bounds[:-1][bounds[:-1] < len(raw)]
+        begins[heads] = inside[heads]  # a piece ends with its text
+        per_text = np.searchsorted(np.flatnonzero(begins), bounds)
+        # A capital before a character beyond ASCII stays, as the two may be one letter.
+        letters = np.where(np.append(raw[1:] < 128, True)[: len(raw)], _LOWER[raw], raw)[inside]
+        offsets = np.append(np.flatnonzero(begins[inside]), len(letters)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        pieces = pieces.dictionary_encode()
+        found = self._ids_of_each(pieces.dictionary.cast(pa.string()).to_pylist())
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        at = pieces.indices.to_numpy()
+        ends = np.cumsum(sizes[at])
+        # The ids of each piece lie together in ``ids``; they are copied to every place where the piece occurs.
+        shift = np.repeat((np.cumsum(sizes) - sizes)[at] - ends + sizes[at], sizes[at])
+        ids, ends = ids[np.arange(len(shift)) + shift], np.append(0, ends)[per_text]
+        return (ids[start:end] for start, end in zip(ends, ends[1:]))
+
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        new = [w for w in words if w not in self._ids]
         size = sum(map(len, new))
         if self._held + size > self._cache_chars:
             # Words of this group stay, as common ones are among them.
-            self._ids = {w: self._ids[w] for w in pieces if w in self._ids} | {"": b""}
+            self._ids = {w: self._ids[w] for w in words if w in self._ids}
             self._held = sum(map(len, self._ids))
         self._held += size
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-        # All pieces are joined before any is handed out, as a later group may clear the cache.
-        get = self._ids.__getitem__
-        return iter([np.frombuffer(b"".join(map(get, words)), dtype="<u4") for words in group])
+        for at in range(0, len(new), NEW_WORDS):
+            part = new[at : at + NEW_WORDS]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+        return [self._ids[w] for w in words]
 
     def ids_of(self, tokens: Sequence[str]) -> list[int]:
         """The ids of the given vocabulary entries that exist."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from panelbeam.llm import jobs
@@ -28,6 +31,10 @@ PAGES = {
     "<dl><dt>t<dd>d<dt>u</dl>": "t\n  d\nu",
     "<a href=x>link</a><img alt=pic><!-- no --><template>no</template>": "link",
     "<p>open <b>bold": "open bold",
+    "<table><tr><td>x<table><ul><li>a<td>b</table></table>": "x\n\n- a\n\nb",
+    "<table><tr><td>" + "w" * 50 + "<td>n<tr><td>a<td>b</table>": "w" * 50 + "\n" + " " * 42 + "n\na" + " " * 41 + "b",
+    "<p style='visibility:hidden'>no <b style='visibility:visible'>yes</b>": "yes",
+    "<details>no<summary>short</summary>no</details><details open><summary>s</summary>long</details>": "short\ns\nlong",
     "": "",
 }
 
@@ -43,6 +50,22 @@ def test_deep_and_long_pages():
     assert len(visible_text("<table>" + "<tr><td>" + "a" * 100_000 + "<td>b" + "<tr><td>c<td>d" * 10_000 + "</table>")) < 1_000_000
 
 
+def test_broken_pages_lose_no_text():
+    """Tags in random order: every word shows once, whatever is left open or closed twice."""
+    rng = random.Random(5)
+    tags = "table table tr td td th tbody caption ul ol li p div dl dt dd blockquote b a h1 pre form span svg math g mi text".split()
+    for _ in range(4000):
+        words, page = 0, []
+        for _ in range(rng.randrange(1, 30)):
+            if rng.random() < 0.35:
+                page.append(f"w{words}.")
+                words += 1
+            else:
+                page.append(f"<{rng.choice(('', '', '/'))}{rng.choice(tags)}>")
+        found = re.findall(r"w\d+\.", visible_text("".join(page)))
+        assert sorted(found) == sorted(f"w{i}." for i in range(words)), "".join(page)
+
+
 def test_pages_table(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     rows = {r["page_id"]: r["html"] for r in pages.collect()}
