@@ -7,6 +7,8 @@ task; these short lists are then merged by query.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 QUERY_TILE, SHARD = 2048, 8192
 #: Scores that are held at a time.
 HELD = 1 << 21
+LONG = 2**63 - 1
 
 
 def _matrix(vectors: pa.ChunkedArray, dims: int) -> np.ndarray:
@@ -22,6 +25,24 @@ def _matrix(vectors: pa.ChunkedArray, dims: int) -> np.ndarray:
     return flat.reshape(-1, dims)
 
 
+def inner_products(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Exact products of all rows of ``one`` with all of ``two``; those beyond a long are its limits."""
+    dims = max(1, one.shape[1])
+    sizes = [np.maximum(x.max(1, initial=0), -np.maximum(x.min(1, initial=0), -LONG)) for x in (one, two)]
+    bound = int(sizes[0].max(initial=0)) * int(sizes[1].max(initial=0)) * dims
+    if bound < 2**63:  # sums of integers are exact in doubles while they stay under 2**53
+        kind = np.float64 if bound < 2**53 else np.int64
+        return (one.astype(kind) @ two.astype(kind).T).astype(np.int64)
+    # Few vectors are this long; only their products need integers of any size.
+    far = [x > math.isqrt(LONG // dims) for x in sizes]
+    scores = np.empty((len(one), len(two)), np.int64)
+    for rows, columns in ((far[0], far[1] | True), (~far[0], far[1])):
+        exact = one[rows].astype(object) @ two[columns].astype(object).T
+        scores[np.ix_(rows, columns)] = np.clip(exact, -LONG, LONG).astype(np.int64)
+    scores[np.ix_(~far[0], ~far[1])] = inner_products(one[~far[0]], two[~far[1]])
+    return scores
+
+
 def best_in_tile(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,21 +52,20 @@ def best_in_tile(
     """
     order = np.argsort(ids)
     ids, vectors = ids[order], vectors[order]
-    # Sums of integers are exact in doubles while they stay under 2**53.
-    bound = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
-    kind = np.float64 if bound < 2**53 else np.int64
     n, found = len(ids), []
-    backwards = np.arange(n - 1, -1, -1)
-    right = vectors.astype(kind).T
     for at in range(0, len(queries), max(1, HELD // n)):
         own = query_ids[at : at + max(1, HELD // n)]
-        scores = (queries[at : at + len(own)].astype(kind) @ right).astype(np.int64)
-        rank = scores * n + backwards  # all different, so the selection is exact
-        rank[own[:, None] == ids[None, :]] = np.iinfo(np.int64).min
-        top = np.argpartition(rank, -min(k, n), axis=1)[:, -min(k, n) :]
+        scores = inner_products(queries[at : at + len(own)], vectors)
+        other = own[:, None] != ids[None, :]
+        if np.abs(scores).max(initial=0) < 2**62 // n:
+            rank = scores * n + np.arange(n - 1, -1, -1)  # all different, so the selection is exact
+            rank[~other] = np.iinfo(np.int64).min
+            top = np.argpartition(rank, -min(k, n), axis=1)[:, -min(k, n) :]
+        else:
+            top = np.lexsort((np.broadcast_to(ids, scores.shape), -scores, ~other))[:, :k]
         rows = np.repeat(np.arange(len(own)), top.shape[1])
         top = top.ravel()
-        real = rank[rows, top] > np.iinfo(np.int64).min
+        real = other[rows, top]
         rows, top = rows[real], top[real]
         found.append((own[rows], ids[top], scores[rows, top]))
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -59,11 +79,12 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: i
     exact integers. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id. A vector isn't compared with its own
     id, nor with vectors of another length. Vectors that are null or empty, or
-    hold null, non-finite or larger components than 2**20 after scaling, take no
-    part. Empty tables give no rows, and other columns are ignored.
+    hold null or non-finite components, take no part. Scaled components and
+    scores beyond the range of a long count as its limits. Empty tables give no
+    rows, and other columns are ignored.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) <= 2**20))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
 
     def tiled(df: DataFrame, tile: str, size: int) -> tuple[DataFrame, int]:
         kept = df.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)

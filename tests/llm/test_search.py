@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from panelbeam.llm import jobs
 from panelbeam.llm.vector_search import best_in_tile, nearest_vectors
@@ -33,10 +34,24 @@ def test_ties_odd_vectors_and_few_rows(spark):
     assert nearest_vectors(frame.limit(0), frame.limit(0)).count() == 0
 
 
-def test_large_components_stay_exact():
+def clipped(one, two):
+    return max(-(2**63) + 1, min(2**63 - 1, sum(int(a) * int(b) for a, b in zip(one, two))))
+
+
+@pytest.mark.parametrize("size, dims, n", [(2**20, 9000, 50), (2**24, 2048, 1000), (2**31, 5, 3000), (2**62, 3, 200)])
+def test_large_components_stay_exact(size, dims, n):
     rng = np.random.default_rng(0)
-    q, v = rng.integers(-(2**20), 2**20, (3, 9000)), rng.integers(-(2**20), 2**20, (50, 9000))
-    ids, found, scores = best_in_tile(np.arange(3) + 100, q, np.arange(50), v, 4)
-    for i in range(3):
-        own = [sum(int(a) * int(b) for a, b in zip(q[i], x)) for x in v]
-        assert sorted(scores[ids == i + 100].tolist()) == sorted(own)[-4:]
+    queries, vectors = rng.integers(-size, size, (3, dims)), rng.integers(-size, size, (n, dims))
+    vectors[::2] //= 1000  # some long, some short
+    vectors[n // 2] = vectors[1]  # a tie
+    ids, found, scores = best_in_tile(np.array([100, 7, 5]), queries, np.arange(n), vectors, 4)
+    for i, own in enumerate((100, 7, 5)):
+        want = sorted((-clipped(queries[i], v), j) for j, v in enumerate(vectors) if j != own)[:4]
+        assert sorted(zip((-scores[ids == own]).tolist(), found[ids == own].tolist())) == want
+
+
+def test_huge_finite_components_take_part(spark):
+    rows = [(0, [3e38, 1.0]), (1, [3e38, 0.0]), (2, [-3e38, 5.0]), (3, [1.0, 1.0]), (4, [2.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = sorted(map(tuple, nearest_vectors(frame.where("vec_id = 3"), frame).collect()))
+    assert [f[2] for f in found] == [0, 1, 4, 2] and found[2][3] == 2 * 256 * 256
