@@ -20,7 +20,7 @@ from panelbeam.operators.joins import lookup_join
 from panelbeam.session import materialize
 
 #: Counts that a task holds (terms times sources), and pairs of sources that it compares.
-BLOCK_COUNTS, BLOCK_PAIRS = 1 << 20, 1 << 12
+BLOCK_COUNTS, BLOCK_PAIRS = 1 << 16, 1 << 12
 #: Prices are shares in billionths, smoothed by this count.
 SCALE, SMOOTHING = 1_000_000_000, 5
 

@@ -23,6 +23,9 @@ SYMBOLS = 64
 #: Symbols of a stretch, characters that are parsed together, and characters that are turned into symbols at a time.
 STRETCH, TOGETHER, PIECE = 256, 4_000_000, 1 << 20
 
+#: Parts of a language's rows from which samples are drawn at first.
+PARTS = 64
+
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
@@ -125,11 +128,13 @@ class LanguageModel:
 
     def identify(self, texts: list[str]) -> list[tuple[str, float]]:
         """The language of each text and how clearly it wins."""
+        if not self.names:
+            return [(UNKNOWN, 0.0)] * len(texts)
         ends, found = np.cumsum([0, *map(len, texts)]), []
         while len(found) < len(texts):
             last = int(np.searchsorted(ends, ends[len(found)] + TOGETHER, "right")) - 1
             costs, lettered = self.costs(texts[len(found) : max(last, len(found) + 1)])
-            for own, known in zip(costs.T, lettered & (len(self.names) > 0)):
+            for own, known in zip(costs.T, lettered):
                 best, second = np.sort(np.append(own, np.inf))[:2]
                 found.append((self.names[own.argmin()], 1 - best / second) if known else (UNKNOWN, 0.0))
         return found
@@ -152,9 +157,11 @@ def sample_languages(docs: DataFrame, excerpts: int = 256, chars: int = 512) ->
     start = F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     pieces = docs.where("lang is not null and text is not null").select("lang", draw.alias("draw"), F.substring("text", start, F.lit(chars)).alias("piece"))
     pieces = pieces.where(F.regexp_like("piece", F.lit(r"\p{L}"))).groupBy("lang", "draw").agg(F.min("piece").alias("piece"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    for parts in (PARTS, 1):  # the first pass leaves few rows of a very common language to the second
+        place = F.row_number().over(Window.partitionBy("lang", F.col("draw") % parts).orderBy("draw"))
+        pieces = pieces.withColumn("n", place).where(F.col("n") <= excerpts).drop("n")
     samples: dict[str, list[str]] = {}
-    for row in pieces.withColumn("n", place).where(F.col("n") <= excerpts).orderBy("lang", "draw").collect():
+    for row in pieces.orderBy("lang", "draw").collect():
         samples.setdefault(row["lang"], []).append(row["piece"])
     return samples
 

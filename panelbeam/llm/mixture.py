@@ -97,14 +97,13 @@ def mix_sources(
 
     Null names form nodes of their own. Identical rows are taken or left
     together. Texts without tokens come with the epochs of their leaf, and a
-    leaf without any tokens is left out. An empty table gives no rows, and
-    columns named like a level don't disturb it.
+    leaf without any tokens is left out. An empty table gives no rows. Columns
+    may have any name; one named ``mix_epoch`` is replaced.
     """
-    spark = docs.sparkSession
     names = [f"mix_level_{i}" for i in range(len(levels))]
-    placed = docs.select("*", *[c.alias(n) for n, c in zip(names, levels.values())])
-    row_key = F.xxhash64(F.col(id_col), F.col(text_col))
-    sizes = materialize(placed.select(*names, row_key.alias("row_key"), tokens.alias("tokens")), "document-sizes")
+    named = [c.alias(n) for n, c in zip(names, levels.values())]
+    row_key = F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key")
+    sizes = materialize(docs.select(*named, row_key, tokens.alias("tokens")), "document-sizes")
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     if budget is None:
         budget = leaves.agg(F.sum("tokens")).first()[0] or 0
@@ -134,7 +133,9 @@ def mix_sources(
         _attach(plan, names, stops, "left").select(*names, F.col("epochs").alias("mix_epochs"), F.col("stop").alias("mix_stop")),
         "mixture-cuts",
     )
-    at = F.xxhash64(F.lit(seed), "mix_epochs", row_key)
+    at = F.xxhash64(F.lit(seed), "mix_epochs", "row_key")
     passes = (F.col("mix_epochs") + F.coalesce(at <= F.col("mix_stop"), F.lit(False)).cast("long")).cast("int")
-    taken = with_plan(placed, cuts).withColumn("mix_passes", passes).where("mix_passes > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("mix_passes") - 1)).alias("mix_epoch"))
+    # The columns of a document travel as one, so that their names can't clash.
+    whole = F.struct(*[c for c in docs.columns if c != "mix_epoch"]).alias("document")
+    taken = with_plan(docs.select(whole, row_key, *named), cuts).withColumn("mix_passes", passes).where("mix_passes > 0")
+    return taken.select("document.*", F.explode(F.sequence(F.lit(0), F.col("mix_passes") - 1)).alias("mix_epoch"))

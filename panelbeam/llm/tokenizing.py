@@ -9,8 +9,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-#: Characters of distinct words that one worker remembers, about 120 MB with their ids.
-CACHE_CHARS = 6_000_000
+#: Characters of distinct words that one worker remembers, about 80 MB with their ids.
+CACHE_CHARS = 4_000_000
 #: Characters of text that are looked up together, and new words that are encoded together.
 GROUP_CHARS, NEW_WORDS = 2_000_000, 8192
 _BYTES = np.arange(256)

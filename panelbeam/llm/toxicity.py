@@ -39,6 +39,8 @@ DISGUISED = re.compile(r"[0-9@$!|+€]|[^\W_][.*_-]+[^\W_]|([^\W\d_])\1")
 #: Longest word that is taken for disguised; keys and hashes are longer.
 LONGEST = 40
 PREFIXES = range(3, 9)
+#: Characters of words whose features a task remembers.
+HELD_CHARS = 2_000_000
 #: Tasks that share the labelled sample, whose size is bounded.
 SAMPLE_TASKS = 32
 #: One letter for all signs and letters that can be read alike; separators vanish.
@@ -135,6 +137,7 @@ class _Reader:
         self.starts = {name[:3] for name in self.known or ()}
         self.outlines = {_outline(start.rstrip("$")) for start in self.starts}
         self.words: dict[str, tuple[str, ...]] = {}
+        self.held = 0
 
     def _matters(self, word: str) -> bool:
         """Whether any reading of ``word`` can have a known feature; most have none and needn't be restored."""
@@ -163,13 +166,15 @@ class _Reader:
             letters = " ".join(span[0].split())
             if self._matters(letters):
                 words.update(restore(letters[i : i + 200], self.characters) for i in range(0, len(letters), 200))
-        if len(self.words) > 300_000:
+        if self.held > HELD_CHARS:
             self.words.clear()
+            self.held = 0
         total: Counter = Counter()
         for word, n in words.items():
             found = self.words.get(word)
             if found is None:
                 found = self.words[word] = self._features(word)
+                self.held += len(word)
             for name in found:
                 total[name] += n
         return total

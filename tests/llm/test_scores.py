@@ -107,3 +107,12 @@ def test_pipeline_keeps_one_clean_copy(spark, small_dir):
     near = {r["doc_id"]: r["component_id"] for r in jobs.near_duplicate_groups(spark, small_dir).collect()}
     kept = [r["doc_id"] for r in pieces.select("doc_id").distinct().collect()]
     assert kept and len({near[i] for i in kept}) == len(kept)
+
+
+def test_a_mix_can_be_mixed_again(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", i % 2, i, i) for i in range(40)], "doc_id long, text string, mix_stop int, mix_epochs int, row_key long")
+    levels, words = {"kind": F.col("mix_stop").cast("string")}, F.size(F.split("text", " ")).cast("long")
+    mixed = mixture.mix_sources(docs, levels, words, {("1",): 3.0})
+    again = mixture.mix_sources(mixed, levels, words, {})
+    assert again.columns == mixed.columns == [*docs.columns, "mix_epoch"]
+    assert {r["doc_id"] % 2 == r["mix_stop"] for r in again.collect()} == {True}
