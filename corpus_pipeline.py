@@ -18,7 +18,8 @@ from panelbeam.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return jobs.scored_documents(docs, labels).where(F.col("toxicity") < jobs.TOXIC).select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    return jobs.scored_documents(whole, labels).where(F.col("toxicity") < jobs.TOXIC).select("document.*")
 
 
 def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
