@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ _LOWER = (_BYTES + 32 * _UPPER).astype(np.uint8)
 
 
 class WordTokenizer:
-    """Ids of whole texts from a ``tokenizers`` file that ignores case and white space.
+    """Ids of whole texts from a ``tokenizers`` file that ignores case and white space and marks the ends of words.
 
     The tokens of such a tokenizer span neither white space nor a change from
     letters to signs. So a text is cut there, and every distinct piece, with A-Z
@@ -36,6 +38,12 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocab_size = self.tokenizer.get_vocab_size()
+        # Runs of a-z need no preparation and are encoded together, which takes half the time.
+        plain = json.loads(self.tokenizer.to_str())
+        suffix = plain["model"]["end_of_word_suffix"]
+        self._plain = Tokenizer.from_str(json.dumps(plain | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
+        self._ends_word = np.zeros(self.vocab_size, bool)
+        self._ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._special = [re.compile(re.escape(t.content.encode())) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._cache_chars = cache_chars
         self._ids: dict[str, bytes] = {}
@@ -91,9 +99,13 @@ class WordTokenizer:
             self._ids = {w: self._ids[w] for w in words if w in self._ids}
             self._held = sum(map(len, self._ids))
         self._held += size
-        for at in range(0, len(new), NEW_WORDS):
-            part = new[at : at + NEW_WORDS]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+        plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
+        for part in batched(plain, NEW_WORDS):
+            ids = np.array(self._plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends, ids = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist(), ids.tobytes()
+            self._ids.update((word, ids[start:end]) for word, start, end in zip(part, [0, *ends], ends))
+        for part in batched(set(new).difference(plain), NEW_WORDS):
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(list(part), add_special_tokens=False)):
                 self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
         return [self._ids[w] for w in words]
 
