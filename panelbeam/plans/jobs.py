@@ -26,6 +26,7 @@ from panelbeam.operators import growth as gr
 from panelbeam.operators import impute as im
 from panelbeam.operators import insights as ins
 from panelbeam.operators import observed as ob
+from panelbeam.operators import pairs as pr
 from panelbeam.operators import quality as qa
 from panelbeam.operators import releases as re
 from panelbeam.operators import reshape as rs
@@ -376,6 +377,23 @@ def country_scorecard(spark: SparkSession, d: str) -> DataFrame:
 # Observed values and releases ---------------------------------------------------
 
 
+def indicator_comovement(spark: SparkSession, d: str) -> DataFrame:
+    """Indicators that grow together across countries, as hints for recommendations."""
+    return pr.rank_correlations(_summary_all(spark, d))
+
+
+def similar_countries(spark: SparkSession, d: str) -> DataFrame:
+    """The five countries most like each one across all indicators, as fitting peers for a comparison."""
+    countries = read_table(spark, d, "country_meta").where("region is not null")
+    names = countries.select(strip_ws(F.col("table_name")).alias("country_name")).distinct()
+    return pr.similar_entities(ob.first_observed(_typed_wide(spark, d)), names)
+
+
+def growth_spells(spark: SparkSession, d: str) -> DataFrame:
+    """When each series stagnated, sped up or fell back, over observed years only."""
+    return ob.growth_spells(ob.first_observed(_typed_wide(spark, d)))
+
+
 def trend_ranking(spark: SparkSession, d: str) -> DataFrame:
     """Series ranked by their typical yearly change over observed years only."""
     return ob.trend_ranking(ob.first_observed(_typed_wide(spark, d)))
