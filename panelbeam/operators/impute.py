@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelbeam.operators.joins import lookup_join
+from panelbeam.operators.joins import BROADCAST_ROWS, lookup_join
 from panelbeam.operators.order_stats import exact_median
 from panelbeam.session import materialize
 from panelbeam.sources.tables import ORDER_COL
@@ -40,12 +40,23 @@ def _fill_nulls(
 ) -> DataFrame:
     """Fill null ``value`` rows from ``medians`` (keys, _med); others pass through.
 
-    Only null rows take part in the join, so observed rows are not shuffled.
+    Medians that are few enough are broadcast to all rows, so ``df`` is read
+    once. Otherwise only null rows take part in the join, so that observed rows
+    are not shuffled.
     """
+    medians = medians.select(*keys, "_med")
+    if medians.count() <= BROADCAST_ROWS:
+        joined = df.join(F.broadcast(medians), keys, "left")
+        if track:
+            before = F.col(track) if track in df.columns else F.when(F.col(value).isNotNull(), F.lit(OBSERVED))
+            filled = F.col(value).isNull() & F.col("_med").isNotNull()
+            joined = joined.withColumn(track, F.when(filled, F.lit(label)).otherwise(before))
+        names = df.columns if not track or track in df.columns else [*df.columns, track]
+        return joined.withColumn(value, F.coalesce(value, "_med")).select(*names)
     present = df.where(F.col(value).isNotNull())
     missing = df.where(F.col(value).isNull())
     filled = (
-        lookup_join(missing, medians.select(*keys, "_med"), keys)
+        lookup_join(missing, medians, keys)
         .withColumn(value, F.col("_med"))
         .drop("_med")
     )
@@ -182,10 +193,15 @@ class TwoStepFill:
     def fill(self, rows: DataFrame, track: str | None = None) -> DataFrame:
         """Fill null values of ``rows`` (a subset of the panel's rows).
 
-        Observed rows pass through without a shuffle; null rows get the series
-        median, else the cross-section median, else stay null.
+        Null rows get the series median, else the cross-section median, else
+        stay null. Observed rows are never shuffled.
         """
         s = self.spec
+        if self.series_medians.count() <= BROADCAST_ROWS:
+            steps = (self.series_medians, s.series, FILLED_SERIES), (self.cross_section_medians, s.cross_section, FILLED_CROSS)
+            for medians, keys, label in steps:
+                rows = _fill_nulls(rows, medians.select(*keys, F.col("median").alias("_med")), keys, s.value, track, label)
+            return rows
         present = rows.where(F.col(s.value).isNotNull())
         missing = rows.where(F.col(s.value).isNull())
         sm = self.series_medians.select(*s.series, F.col("median").alias("_med_a"))

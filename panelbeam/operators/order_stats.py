@@ -75,13 +75,8 @@ def _large_groups(
     return None if large.isEmpty() else large
 
 
-def _bucketed(
-    source: DataFrame, comp: DataFrame, keys: Sequence[str], descending: bool, max_block: int, buckets: int
-) -> DataFrame | None:
-    """Add ``_b``, the value range of each row within its group; None if no group is large."""
-    large = _large_groups(source, comp, keys, max_block)
-    if large is None:
-        return None
+def _bucketed(comp: DataFrame, large: DataFrame, keys: Sequence[str], descending: bool, buckets: int) -> DataFrame:
+    """Add ``_b``, the value range of each row within its group; groups that aren't ``large`` are one range."""
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = (
         comp.join(large, list(keys), "left_semi")
@@ -98,17 +93,17 @@ def _bucketed(
 
 
 def _cumulative_counts(
-    source: DataFrame, comp: DataFrame, keys: Sequence[str], descending: bool, max_block: int, buckets: int
+    comp: DataFrame, large: DataFrame | None, keys: Sequence[str], descending: bool, buckets: int
 ) -> DataFrame:
     """Add ``_cum`` (rows of the group ordered at or before each value) and ``_n``."""
     order: Column = F.col(_V).desc() if descending else F.col(_V).asc()
-    blocks = _bucketed(source, comp, keys, descending, max_block, buckets)
-    if blocks is None:
+    if large is None:
         # Every group fits one block: one window per group, no offsets needed.
         running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return comp.withColumns(
             {"_cum": F.sum(_C).over(running), "_n": F.sum(_C).over(Window.partitionBy(*keys))}
         )
+    blocks = _bucketed(comp, large, keys, descending, buckets)
     within = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = blocks.withColumn("_local", F.sum(_C).over(within))
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -149,7 +144,14 @@ def exact_median(
     w = F.col(weight) if weight else None
     source = df.where(v.isNotNull()) if size_bound is None else size_bound
     comp = _compact(df, keys, v.cast("double"), w)
-    cum = _cumulative_counts(source, comp, keys, False, max_block, buckets)
+    large = _large_groups(source, comp, keys, max_block)
+    if large is None:
+        # A group's counts by value fit in memory, so one aggregate does it.
+        copies = F.lit(1) if w is None else w
+        kept = df.select(*keys, v.cast("double").alias(_V), copies.cast("long").alias(_C)).where(~F.isnan(_V) & (F.col(_C) > 0))
+        middle = F.nullif(F.percentile(F.col(_V), F.lit(0.5), F.col(_C)), F.lit(float("nan")))
+        return materialize(kept.groupBy(*keys).agg(F.sum(_C).alias(count_out), middle.alias(out)), "medians")
+    cum = _cumulative_counts(comp, large, keys, False, buckets)
     r1 = F.floor((F.col("_n") + 1) / 2)
     r2 = F.floor(F.col("_n") / 2) + 1
     first = F.col("_cum") - F.col(_C) + 1
@@ -176,7 +178,8 @@ def competition_rank(
     doubles. A null score gets a null rank. Every input row is returned once.
     """
     comp = _compact(df, group, F.col(score).cast("double"))
-    cum = _cumulative_counts(df.where(F.col(score).isNotNull()), comp, group, True, max_block, buckets)
+    large = _large_groups(df.where(F.col(score).isNotNull()), comp, group, max_block)
+    cum = _cumulative_counts(comp, large, group, True, buckets)
     ranks = materialize(cum.select(*group, _V, (F.col("_cum") - F.col(_C) + 1).cast("long").alias(out)), "ranks")
     keyed = df.withColumn(_V, F.col(score).cast("double"))
     side = F.broadcast(ranks) if ranks.count() <= BROADCAST_ROWS else ranks
