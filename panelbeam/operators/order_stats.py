@@ -44,6 +44,8 @@ _B = "_b"
 
 # Groups with more distinct values than this are cut into buckets.
 MAX_BLOCK = 100_000
+# Most frequent scores whose ranks are broadcast when there are too many ranks to broadcast all.
+COMMON_SCORES = 10_000
 # Number of value ranges a large group is cut into.
 BUCKETS = 1024
 
@@ -148,7 +150,7 @@ def exact_median(
     if large is None:
         # A group's counts by value fit in memory, so one aggregate does it.
         copies = F.lit(1) if w is None else w
-        kept = df.select(*keys, v.cast("double").alias(_V), copies.cast("long").alias(_C)).where(~F.isnan(_V) & (F.col(_C) > 0))
+        kept = df.select(*keys, v.cast("double").alias(_V), copies.cast("long").alias(_C)).where(F.col(_V).isNotNull() & ~F.isnan(_V) & (F.col(_C) > 0))
         middle = F.nullif(F.percentile(F.col(_V), F.lit(0.5), F.col(_C)), F.lit(float("nan")))
         return materialize(kept.groupBy(*keys).agg(F.sum(_C).alias(count_out), middle.alias(out)), "medians")
     cum = _cumulative_counts(comp, large, keys, False, buckets)
@@ -180,9 +182,17 @@ def competition_rank(
     comp = _compact(df, group, F.col(score).cast("double"))
     large = _large_groups(df.where(F.col(score).isNotNull()), comp, group, max_block)
     cum = _cumulative_counts(comp, large, group, True, buckets)
-    ranks = materialize(cum.select(*group, _V, (F.col("_cum") - F.col(_C) + 1).cast("long").alias(out)), "ranks")
+    ranks = materialize(cum.select(*group, _V, _C, (F.col("_cum") - F.col(_C) + 1).cast("long").alias(out)), "ranks")
     keyed = df.withColumn(_V, F.col(score).cast("double"))
-    side = F.broadcast(ranks) if ranks.count() <= BROADCAST_ROWS else ranks
-    cond = [keyed[k].eqNullSafe(side[k]) for k in group] + [keyed[_V] == side[_V]]
-    joined = keyed.join(side, cond, "left")
-    return joined.select(*[keyed[c] for c in df.columns], side[out])
+
+    def attach(rows: DataFrame, side: DataFrame, how: str) -> DataFrame:
+        same = [rows[k].eqNullSafe(side[k]) for k in group] + [rows[_V] == side[_V]]
+        joined = rows.join(side, same, how)
+        return joined if how == "left_anti" else joined.select(*[rows[c] for c in df.columns], side[out])
+
+    if ranks.count() <= BROADCAST_ROWS:
+        return attach(keyed, F.broadcast(ranks), "left")
+    # Scores that very many rows share, such as zero growth, would be hot keys of a shuffle. They are few, so they are broadcast.
+    common = materialize(ranks.orderBy(F.desc(_C)).limit(COMMON_SCORES), "common-ranks")
+    rare = attach(keyed, F.broadcast(common), "left_anti")
+    return attach(keyed, F.broadcast(common), "inner").unionByName(attach(rare, ranks, "left"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelbeam.operators.insights import GENERATION_SCHEMA, Model, build_prompts, generate_text, render_context
+from panelbeam.operators.insights import GENERATION_SCHEMA, BatchModel, Model, build_prompts, generate_text, render_context
 from panelbeam.streaming.store import path_exists
 
 PROMPT_KEYS = ["prompt_version", "indicator_code"]
@@ -35,16 +35,18 @@ def write_prompt_table(
 def answer_prompts(
     spark: SparkSession,
     prompts: DataFrame,
-    model_factory: Callable[[], Model],
+    model_factory: Callable[[], Model | BatchModel],
     store: str,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Answer every prompt that has no stored answer, append, and return the answers.
 
     Answers (and per-row failures) are written before anything reads them,
     so retried tasks or a rerun never call the model twice for a stored
     prompt: a rerun only answers prompts missing from ``store``. An answer
-    belongs to the exact prompt text, so a changed context is asked anew. Returns one
-    stored row per prompt row.
+    belongs to the exact prompt text, so a changed context is asked anew.
+    ``batch_size`` asks for many answers at a time, as in ``generate_text``.
+    Returns one stored row per prompt row.
     """
     text = F.sha2(F.to_json(F.struct("system_prompt", "context")), 256)
     asked = prompts.withColumn("prompt_hash", text)
@@ -54,7 +56,7 @@ def answer_prompts(
         done = spark.read.schema(columns).parquet(store).select(*keys)
         todo = asked.join(done, keys, "left_anti")
     if not todo.isEmpty():
-        answers = generate_text(todo, model_factory).join(todo.select(*keys), PROMPT_KEYS)
+        answers = generate_text(todo, model_factory, batch_size).join(todo.select(*keys), PROMPT_KEYS)
         answers.select(*columns.names).write.mode("append").parquet(store)
     stored = spark.read.schema(columns).parquet(store)
     return stored.join(asked.select(*keys), keys, "left_semi").select(*GENERATION_SCHEMA.names)

@@ -598,6 +598,13 @@ def build_prompts(spark: SparkSession, d: str) -> DataFrame:
     return ins.build_prompts(render_context(spark, d), read_table(spark, d, "prompt_versions"))
 
 
+def peer_briefing_prompts(spark: SparkSession, d: str) -> DataFrame:
+    """Prompts with the focus country beside its peers on every indicator, in blocks that fit the model."""
+    briefing = ins.peer_briefing(_summary_all(spark, d), FOCUS, PEERS)
+    prompts = ins.build_prompts(briefing, read_table(spark, d, "prompt_versions"), key="block")
+    return prompts.select("block", "prompt_version", "system_prompt", "context")
+
+
 def commentary_prompts(spark: SparkSession, d: str) -> DataFrame:
     """Prompt table job: one stored prompt per catalogue indicator, replaced each run."""
     dst = job_dir(spark, "commentary_prompts", d)

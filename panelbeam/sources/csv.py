@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,19 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return names
 
 
+def _one_line_per_record(spark: SparkSession, path: str) -> bool:
+    """Whether no field spans lines, so that files can be split at any line.
+
+    The first line of such a field has an odd number of quotes. Lines that the
+    two ways of reading may take differently (blank but for spaces, or with a
+    carriage return inside) count as well.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    unsafe = (quotes % 2 == 1) | F.regexp_like("value", F.lit(r"^[^\S\r]+\r?$|\r."))
+    return lines.where(unsafe).isEmpty()
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -42,13 +56,15 @@ def csv_scan(
     """Read a headered, quoted UTF-8 CSV with every column as text.
 
     Fields equal to a null token become null; other fields keep their exact
-    text with doubled quotes undone. Quoted fields may span lines. A missing
+    text with doubled quotes undone. Quoted fields may span lines; where none
+    does, large files are split over many tasks. A missing
     path raises Spark's path-not-found error, and a header that names a
     column twice raises ``ValueError`` (Spark would rename the copies, and a
     renamed year column would pass for a real one). A header-only file gives
     no rows and the full schema. ``with_order`` adds the file-order column.
     """
     names = _header(spark, path)
+    whole = names and _one_line_per_record(spark, path)
     seen: set[str] = set()
     repeated = sorted({n for n in names if n in seen or seen.add(n)})
     if repeated:
@@ -56,7 +72,7 @@ def csv_scan(
     schema = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", not whole)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("enforceSchema", False)
@@ -118,5 +134,5 @@ def csv_file(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     parts = f"{path}-{uuid.uuid4().hex}"
     csv_sink(df, parts, bom=True)
-    replace_file(spark, spark.read.text(parts).inputFiles()[0], path)
+    replace_file(spark, unquote(spark.read.text(parts).inputFiles()[0]), path)  # Spark names it as an encoded URI
     remove_own(spark, parts)

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from panelbeam.operators.insights import build_prompts, compare_to_peers, generate_text, render_context
+from panelbeam.operators.insights import build_prompts, compare_to_peers, generate_text, peer_briefing, render_context
 from panelbeam.plans import jobs
 from panelbeam.plans.commentary import answer_prompts
 from panelbeam.sources.tables import read_table
@@ -93,3 +93,64 @@ def test_peer_comparison_gaps(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.peer, r.last_value_gap, r.pct_growth_gap, r.rank_gap) == ("Calmora", 2.0, None, 1)
+
+
+def test_context_stops_at_a_text_budget(spark, small_dir):
+    summary = jobs.growth_ranking(spark, small_dir)
+    whole = {r.indicator_code: r.context for r in render_context(summary).collect()}
+    for budget in (0, 200, 317, 600, 10**6):
+        for r in render_context(summary, max_chars=budget).collect():
+            lines = whole[r.indicator_code].split("\n")
+            fits = max((n for n in range(1, len(lines)) if len("\n".join(lines[: n + 1])) <= budget), default=0)
+            assert (r.n_rows, r.context) == (fits, "\n".join(lines[: fits + 1]))
+
+
+def test_a_bad_prompt_costs_no_other_answer(spark):
+    rows = [("v", str(i), "sys", "boom" if i in (3, 8) else f"text {i}") for i in range(20)]
+    prompts = spark.createDataFrame(rows, "prompt_version string, indicator_code string, system_prompt string, context string").coalesce(1)
+
+    def factory():
+        def model(asked):
+            assert len(asked) <= 6
+            if any(context == "boom" for _, context in asked):
+                raise RuntimeError("model refused")
+            return [f"{len(asked)}:{context}" for _, context in asked]
+
+        return model
+
+    found = {r.indicator_code: r for r in generate_text(prompts, factory, batch_size=6).collect()}
+    assert {k for k, r in found.items() if r.response is None} == {"3", "8"} and "refused" in found["3"].error
+    assert all(r.response.endswith(f":text {k}") for k, r in found.items() if r.response)
+    assert found["13"].response == "6:text 13"  # batches without a bad prompt are asked once
+    short = generate_text(prompts.limit(2), lambda: lambda asked: ["one"], batch_size=6).collect()
+    assert [r.response for r in short] == ["one", "one"]  # a wrong number of answers is a failure too
+
+
+def plain_briefing(rows, focus, peers, max_chars):
+    names = ["country_name", "indicator_code", "first_period", "last_period", "first_value", "last_value", "pct_growth", "growth_rank"]
+    text = lambda v: "null" if v is None else f"{v:.6f}" if isinstance(v, float) else str(v)
+    by_key, blocks = {(r["indicator_code"], r["country_name"]): r for r in rows}, []
+    for code in sorted({c for c, n in by_key if n == focus}):
+        lines = []
+        for name in (focus, *peers):
+            if r := by_key.get((code, name)):
+                pct = r["pct_growth"]
+                kind = None if pct is None else "declining" if pct < -1 else "stagnant" if pct <= 1 else "accelerated" if pct >= 5 else "growing"
+                lines.append("|".join([*(text(r[n]) for n in names), text(kind)]))
+        section = "\n".join(lines)
+        if blocks and len(blocks[-1]) + 1 + len(section) <= max_chars:
+            blocks[-1] += "\n" + section
+        else:
+            blocks.append(section)
+    return list(enumerate(blocks, 1))
+
+
+def test_briefings_hold_whole_sections(spark, small_dir):
+    summary = jobs.growth_ranking_all_indicators(spark, small_dir)
+    rows = summary.collect()
+    found = jobs.peer_briefing_prompts(spark, small_dir).collect()
+    assert [(r.block, r.context) for r in found] == plain_briefing(rows, "Veridia", ("Calmora", "Sundara"), 2000)
+    for size in (1, 300):
+        got = peer_briefing(summary, "Calmora", ["Veridia"], size).collect()
+        assert [tuple(r) for r in got] == plain_briefing(rows, "Calmora", ("Veridia",), size)
+    assert peer_briefing(summary, "nowhere", [], 100).count() == 0

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from panelbeam.plans.jobs import growth_ranking, job_dir, synthetic_wide_panel
 from panelbeam.plans.report import SUMMARY_SCHEMA, run_growth_report
-from panelbeam.sources.csv import csv_scan, csv_sink
+from panelbeam.sources.csv import csv_file, csv_scan, csv_sink
 
 # Made-up extract: quoted commas, doubled quotes, null tokens, padded cells,
 # a line break inside a quoted field and a trailing free-text column.
@@ -101,3 +101,29 @@ def test_sink_keeps_white_space_quotes_and_line_breaks(spark):
     csv_sink(df, out, single_file=True)
     back = csv_scan(spark, out).collect()[0]
     assert (back.a, back.b, back.c, back.d, back.e) == (" padded\t", 'say "hi", ok', "two\nlines", None, None)
+
+
+def test_plain_files_are_split_and_others_read_whole(spark):
+    head = "Country Name,Indicator Code,2010\n"
+    plain = head + "".join(f'"Area, ""{i}""",I{i % 7},{i}\r\n' for i in range(20_000)) + "\n"
+    broken = {"a line break": plain + '"two\nlines",I,1\n', "a stray quote": plain + '5" pipe,I,1\n', "a blank line": plain + "  \n"}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        table = csv_scan(spark, _write(plain), with_order=True)
+        assert table.rdd.getNumPartitions() > 3
+        rows = table.orderBy("_ord").select("Country Name", "Indicator Code", "2010").collect()
+        assert [tuple(r) for r in rows] == [(f'Area, "{i}"', f"I{i % 7}", str(i)) for i in range(20_000)]
+        for text in broken.values():
+            assert csv_scan(spark, _write(text)).rdd.getNumPartitions() == 1
+        assert csv_scan(spark, _write(broken["a line break"])).where("`Country Name` = 'two\nlines'").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_report_file_at_any_path(spark):
+    folder = os.path.join(tempfile.mkdtemp(), "relatório 100% final")
+    summary = spark.createDataFrame([("a", 1)], "name string, n int")
+    for _ in range(2):  # the second run replaces the file
+        csv_file(summary, f"{folder}/dados tratados.csv")
+        with open(f"{folder}/dados tratados.csv", encoding="utf-8-sig") as file:
+            assert file.read().split() == ["name,n", "a,1"]

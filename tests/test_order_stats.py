@@ -7,6 +7,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from panelbeam.operators import order_stats
 from panelbeam.operators.order_stats import competition_rank, exact_median
 
 
@@ -60,3 +61,17 @@ def test_competition_rank_matches_pandas(spark):
             assert pd.isna(r)
         else:
             assert r == int(w)
+
+
+def test_common_scores_are_no_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(order_stats, "BROADCAST_ROWS", 5)
+    monkeypatch.setattr(order_stats, "COMMON_SCORES", 2)
+    rows = [("a", 0.0, i) for i in range(3000)] + [("a", i / 7, i) for i in range(1, 40)] + [("b", None, 0), ("b", -0.0, 1), ("b", 2.0, 2)]
+    df = spark.createDataFrame(rows, "a string, v double, id int").repartition(6)
+    ranked = competition_rank(df, ["a"], "v", out="r")
+    groups = {g: [v for a, v, _ in rows if a == g and v is not None] for g in "ab"}
+    want = sorted((a, i, None if v is None else 1 + sum(x > v for x in groups[a])) for a, v, i in rows)
+    assert sorted((r.a, r.id, r.r) for r in ranked.collect()) == want
+    # Rows with the common score never reach the shuffle of the other ranks.
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and plan.count("BroadcastHashJoin") >= 2
