@@ -57,8 +57,6 @@ SYNTHETIC_YEARS = (2010, 2015)
 SYNTHETIC_SEED = 42
 # Loads before this time form the earlier of two compared releases.
 EARLIER_RELEASE = datetime(2018, 1, 1, tzinfo=timezone.utc)
-# Monthly loads merged per committed step of the upsert (half a year).
-UPSERT_LOADS_PER_STEP = 6
 
 
 # Layout version of stored job state; a change of stored format bumps it so
@@ -615,11 +613,11 @@ def commentary_prompts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def release_upsert(spark: SparkSession, d: str) -> DataFrame:
-    """Monthly loads merged into a keyed cell table; the latest load wins; resumable."""
+    """Monthly releases merged one by one into a keyed cell table; the latest load wins; resumable."""
     target = up.UpsertTarget(spark, job_dir(spark, "release_upsert", d))
     # The stored order names the file itself, so it still compares when files are added.
     feed = spread(read_table(spark, d, "indicator_long").select("*", parquet_order()))
-    return up.merge_loads(feed, target, loads_per_step=UPSERT_LOADS_PER_STEP)
+    return up.merge_loads(feed, target)
 
 
 def stream_clean_long_panel(spark: SparkSession, d: str) -> DataFrame:

@@ -12,6 +12,8 @@ one by one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,12 +138,17 @@ def pending_loads(feed: DataFrame, target: UpsertTarget) -> dict[int, int]:
     return {int(r["load_us"]): int(r["rows"]) for r in loads.orderBy("load_us").collect()}
 
 
-def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step: int = 1) -> DataFrame:
+def release_of(load_us: int) -> str:
+    """The monthly release that a load belongs to, such as 2017-03, in UTC."""
+    return datetime.fromtimestamp(load_us // 1_000_000, timezone.utc).strftime("%Y-%m")
+
+
+def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step: int | None = None) -> DataFrame:
     """Merge every pending load of the feed into ``target``, oldest first.
 
     ``feed_with_order`` is the raw feed with its file-order column. Each step
-    merges ``loads_per_step`` loads and commits a version; a stop at any
-    point resumes after the last committed step. Versions written earlier in
+    merges the pending files of one monthly release, or ``loads_per_step`` load
+    times if given, and commits a version; a stop at any point resumes after the last committed step. Versions written earlier in
     this run are removed once a newer one is committed. Returns the table.
     """
     spark = target.spark
@@ -153,8 +160,8 @@ def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step
         # Type the pending rows once; each step then reads only its own loads.
         load_us = F.unix_micros("loaded_at")
         staged = materialize(typed.withColumn("_load_us", load_us).where(F.col("_load_us").isin(*todo)), "feed")
-    for i in range(0, len(todo), max(1, loads_per_step)):
-        step = todo[i : i + loads_per_step]
+    steps = [list(s) for _, s in groupby(todo, release_of)] if loads_per_step is None else batched(todo, loads_per_step)
+    for step in steps:
         rows = staged.where(F.col("_load_us").isin(*step)).drop("_load_us")
         written.append(target.merge(rows, step, [sizes[x] for x in step]))
         for old in written[:-1]:

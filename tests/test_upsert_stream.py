@@ -13,7 +13,7 @@ from brute_force import ordered
 from panelbeam.plans.cleaning import clean_long_panel
 from panelbeam.sources.tables import parquet_order, read_table
 from panelbeam.streaming.feed import endpoints_of, stream_clean_long_panel, stream_series_endpoints
-from panelbeam.streaming.upsert import UPSERT_COLUMNS, UpsertTarget, latest_wins, load_times, merge_loads, typed_feed
+from panelbeam.streaming.upsert import UPSERT_COLUMNS, UpsertTarget, latest_wins, load_times, merge_loads, release_of, typed_feed
 
 
 def _split_feed(small_dir: str, parts: int = 3) -> str:
@@ -70,3 +70,12 @@ def test_stream_endpoints_follow_latest_cells(spark, small_dir):
     cells = latest_wins(typed_feed(feed.select("*", parquet_order())).select(*UPSERT_COLUMNS, "_ord"))
     want = endpoints_of(cells)
     assert ordered(got.collect()) == ordered(want.collect())
+
+
+def test_each_monthly_release_is_one_commit(spark, small_dir):
+    target = UpsertTarget(spark, os.path.join(tempfile.mkdtemp(prefix="panelbeam-up-"), "cells"))
+    feed = read_table(spark, small_dir, "indicator_long", with_order=True)
+    last_loads = [x for x in load_times(feed) if release_of(x) >= "2018-09"]
+    final = merge_loads(feed.where(F.unix_micros("loaded_at").isin(*last_loads)), target)
+    months = [sorted({release_of(x) for x in r["loads"]}) for r in target.log().orderBy("version").collect()]
+    assert months == [["2018-09"], ["2018-10"], ["2018-11"], ["2018-12"]] and final.count() > 0
