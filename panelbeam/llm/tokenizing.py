@@ -15,12 +15,9 @@ import pyarrow as pa
 CACHE_CHARS = 4_000_000
 #: Characters of text that are looked up together, and new words that are encoded together.
 GROUP_CHARS, NEW_WORDS = 2_000_000, 8192
-_BYTES = np.arange(256)
-_UPPER = (65 <= _BYTES) & (_BYTES <= 90)
-_LETTER = _UPPER | (97 <= _BYTES) & (_BYTES <= 122)
-_BLANK = (_BYTES == 32) | (_BYTES == 10)
-_SIGN = (_BYTES < 128) & ~_LETTER & ~_BLANK
-_LOWER = (_BYTES + 32 * _UPPER).astype(np.uint8)
+#: Kinds of bytes, and the kind of each one.
+BLANK, LETTER, SIGN, OTHER = range(4)
+_KINDS = bytes(BLANK if c in b" \n" else OTHER if c > 127 else LETTER if chr(c).isalpha() else SIGN for c in range(256))
 
 
 class WordTokenizer:
@@ -68,9 +65,10 @@ class WordTokenizer:
     def _look_up(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
         raw = np.frombuffer(joined, np.uint8)
-        inside, letter = ~_BLANK[raw], _LETTER[raw]
+        kinds = np.frombuffer(joined.translate(_KINDS), np.uint8)
+        inside = kinds != BLANK
         begins = inside.copy()
-        begins[1:] &= ~inside[:-1] | letter[:-1] & _SIGN[raw[1:]]
+        begins[1:] &= ~inside[:-1] | (kinds[:-1] == LETTER) & (kinds[1:] == SIGN)
         for special in self._special:
             for place in special.finditer(joined):
                 begins[place.start() + 1 : place.end()] = False
@@ -78,7 +76,10 @@ class WordTokenizer:
         begins[heads] = inside[heads]  # a piece ends with its text
         per_text = np.searchsorted(np.flatnonzero(begins), bounds)
         # A capital before a character beyond ASCII stays, as the two may be one letter.
-        letters = np.where(np.append(raw[1:] < 128, True)[: len(raw)], _LOWER[raw], raw)[inside]
+        lower = np.frombuffer(bytearray(joined.lower()), np.uint8)
+        before = np.flatnonzero(kinds[1:] == OTHER)
+        lower[before] = raw[before]
+        letters = lower[inside]
         offsets = np.append(np.flatnonzero(begins[inside]), len(letters)).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
         pieces = pieces.dictionary_encode()
@@ -92,11 +93,13 @@ class WordTokenizer:
         return (ids[start:end] for start, end in zip(ends, ends[1:]))
 
     def _ids_of_each(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self._ids]
+        found = list(map(self._ids.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = [words[i] for i in missing]
         size = sum(map(len, new))
         if self._held + size > self._cache_chars:
             # Words of this group stay, as common ones are among them.
-            self._ids = {w: self._ids[w] for w in words if w in self._ids}
+            self._ids = {w: ids for w, ids in zip(words, found) if ids is not None}
             self._held = sum(map(len, self._ids))
         self._held += size
         plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
@@ -105,9 +108,11 @@ class WordTokenizer:
             ends, ids = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist(), ids.tobytes()
             self._ids.update((word, ids[start:end]) for word, start, end in zip(part, [0, *ends], ends))
         for part in batched(set(new).difference(plain), NEW_WORDS):
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(list(part), add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [self._ids[w] for w in words]
+            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(list(part), add_special_tokens=False)):
+                self._ids[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for i, word in zip(missing, new):
+            found[i] = self._ids[word]
+        return found
 
     def ids_of(self, tokens: Sequence[str]) -> list[int]:
         """The ids of the given vocabulary entries that exist."""
