@@ -75,7 +75,8 @@ def test_stream_endpoints_follow_latest_cells(spark, small_dir):
 def test_each_monthly_release_is_one_commit(spark, small_dir):
     target = UpsertTarget(spark, os.path.join(tempfile.mkdtemp(prefix="panelbeam-up-"), "cells"))
     feed = read_table(spark, small_dir, "indicator_long", with_order=True)
-    last_loads = [x for x in load_times(feed) if release_of(x) >= "2018-09"]
+    last_loads = [x for x in load_times(feed) if release_of(x) >= "2018-06"]
     final = merge_loads(feed.where(F.unix_micros("loaded_at").isin(*last_loads)), target)
     months = [sorted({release_of(x) for x in r["loads"]}) for r in target.log().orderBy("version").collect()]
-    assert months == [["2018-09"], ["2018-10"], ["2018-11"], ["2018-12"]] and final.count() > 0
+    assert months == [[m] for m in sorted({release_of(x) for x in last_loads})] and len(months) > 2
+    assert final.count() > 0
