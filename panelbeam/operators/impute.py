@@ -122,8 +122,8 @@ class TwoStepFill:
         s = self.spec
         return [c for c in self.typed.columns if c not in (*s.cell, s.value, self.order_by)]
 
-    @cached_property
-    def cell_values(self) -> DataFrame:
+    def count_cells(self) -> DataFrame:
+        """Row count and first row for each cell and value."""
         s = self.spec
         row = F.struct(*[F.col(c) for c in self.carried])
         aggs = [F.count(F.lit(1)).alias("_n")]
@@ -133,7 +133,11 @@ class TwoStepFill:
                 aggs.append(F.min_by(row, F.col(self.order_by)).alias("_first"))
         elif self.carried:
             aggs.append(F.min(row).alias("_first"))
-        return materialize(self.typed.groupBy(*s.cell, s.value).agg(*aggs), "cells")
+        return self.typed.groupBy(*s.cell, s.value).agg(*aggs)
+
+    @cached_property
+    def cell_values(self) -> DataFrame:
+        return materialize(self.count_cells(), "cells")
 
     @cached_property
     def cell_counts(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Both jobs read the feed with the file stream source and process micro-batches
 with ``foreachBatch``. Exactly-once comes from the stream checkpoint plus
-idempotent batch writes: a replayed batch rewrites the same batch folder or
+idempotent batch writes: a replayed batch rewrites its own batch folders or
 re-merges rows that "latest wins" already holds, so a restart neither loses
 nor repeats rows.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from panelbeam.plans.cleaning import clean_long_panel
 from panelbeam.sources.tables import parquet_order
+from panelbeam.spec import ID_COLUMNS
+from panelbeam.streaming.panel_state import PanelState
 from panelbeam.streaming.store import path_exists, stream_path
-from panelbeam.streaming.upsert import UpsertTarget, load_times, typed_feed
-
-SERIES = ["country_name", "indicator_code"]
+from panelbeam.streaming.upsert import SERIES, UpsertTarget, load_times, typed_feed
 
 
 def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,7 +29,6 @@ def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int
     return reader.parquet(stream_path(spark, feed_path)).select("*", parquet_order())
 
 
-
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> None:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -43,38 +42,26 @@ def stream_clean_long_panel(
     spark: SparkSession,
     feed_path: str,
     workdir: str,
-    refresh_each_batch: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Clean the feed as it arrives; the settled result is the batch cleaning.
 
-    Each micro-batch is stored under ``received/batch=<id>`` (a replay
-    overwrites the same folder). Medians and keep-first need every row, so
-    the clean table is recomputed from all received rows and written as a
-    new version after each batch (or once at the end). Returns the latest
-    clean table.
+    Each micro-batch updates the state kept under ``workdir``, which computes
+    again only the series and cross-sections that the batch touches (see
+    ``PanelState``). Returns the clean table of everything received.
     """
     root = workdir.rstrip("/")
-    received = f"{root}/received"
-    versions: list[int] = []
-
-    def publish(version: int) -> None:
-        rows = spark.read.parquet(received).drop("batch")
-        clean_long_panel(rows).write.mode("overwrite").parquet(f"{root}/clean/version={version:09d}")
-        versions.append(version)
+    state = PanelState(spark, f"{root}/panel")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received}/batch={batch_id}")
-        if refresh_each_batch:
-            publish(batch_id)
+        state.add(typed_feed(batch).drop("raw_value"), batch_id)
 
     _run(feed_stream(spark, feed_path, max_files_per_trigger), handle, f"{root}/_checkpoint")
-    if not path_exists(spark, received):
+    if not path_exists(spark, f"{root}/panel/clean"):
         return clean_long_panel(spark.read.parquet(feed_path).select("*", parquet_order()).limit(0))
-    if not versions and (not refresh_each_batch or not path_exists(spark, f"{root}/clean")):
-        publish(0)
-    latest = spark.read.parquet(f"{root}/clean").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{root}/clean").where(F.col("version") == latest).drop("version")
+    clean = state.clean()
+    first = [*ID_COLUMNS, "year", "value"]
+    return clean.select(*first, *[c for c in clean.columns if c not in first])
 
 
 def endpoints_of(cells: DataFrame) -> DataFrame:
@@ -125,9 +112,12 @@ def stream_series_endpoints(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = typed_feed(batch)
-        cells.merge(rows, load_times(rows))
+        buckets = cells.merge(rows, load_times(rows))
+        if not buckets:
+            return
         touched = rows.select(*SERIES).distinct()
-        fresh = endpoints_of(cells.table().join(touched, SERIES, "left_semi"))
+        # A series lies in one bucket, so the rewritten ones hold all that is touched.
+        fresh = endpoints_of(cells.table(buckets).join(touched, SERIES, "left_semi"))
         old = current_endpoints(before=batch_id)
         new = fresh if old is None else old.join(touched, SERIES, "left_anti").unionByName(fresh)
         new.write.mode("overwrite").parquet(f"{ends_root}/version={batch_id:09d}")

@@ -1,8 +1,10 @@
 """Merge loads of the release feed into a keyed cell table: the latest load wins.
 
-The target is a folder of versions. Merging writes a full new version and
-then a log entry naming it and the loads it covers; a version without a log
-entry (a stop between the two writes) is ignored and rewritten. Restarting
+The target is split into buckets by a hash of the series. Merging writes new
+versions of the buckets that the load touches and then a log entry naming them
+and the loads it covers; a version without a log entry (a stop between the two
+writes) is ignored and rewritten. Nothing is replaced in place, since Spark's
+partition overwrite removes a partition before its successor is there. Restarting
 reads the log, skips every load whose rows are all merged and continues. Because
 "latest wins" only compares (loaded_at, file order), merging a load twice
 gives the same table, and merging several loads at once equals merging them
@@ -11,7 +13,8 @@ one by one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from itertools import batched, groupby
 
@@ -23,7 +26,8 @@ from panelbeam.session import materialize
 from panelbeam.sources.tables import ORDER_COL
 from panelbeam.streaming.store import path_exists, remove_own
 
-CELL = ["country_name", "indicator_code", "year"]
+SERIES = ["country_name", "indicator_code"]
+CELL = [*SERIES, "year"]
 UPSERT_COLUMNS = [
     "country_name",
     "indicator_code",
@@ -55,31 +59,42 @@ def typed_feed(raw_feed: DataFrame) -> DataFrame:
 
 @dataclass
 class UpsertTarget:
-    """A versioned keyed table under ``root`` with a log of merged loads."""
+    """A keyed table under ``root``, in buckets with versions, and a log of merged loads.
+
+    ``buckets`` are rewritten separately. More of them save work when loads touch
+    few series and cost a file each otherwise; a stored table keeps its number.
+    """
 
     spark: SparkSession
     root: str
-    _version: int | None = None
+    buckets: int = 8
+    _versions: dict[int, int] | None = None
+    _written: set[tuple[int, int]] = field(default_factory=set)
 
     @property
     def _log(self) -> str:
         return f"{self.root.rstrip('/')}/_log"
 
-    def _data(self, version: int) -> str:
-        return f"{self.root.rstrip('/')}/data/version={version:06d}"
+    @property
+    def _data(self) -> str:
+        return f"{self.root.rstrip('/')}/data"
 
     def log(self) -> DataFrame | None:
         if not path_exists(self.spark, self._log):
             return None
         return self.spark.read.parquet(self._log)
 
-    def current_version(self) -> int:
-        """Latest committed version (read from the log once, then tracked)."""
-        if self._version is None:
+    def bucket_versions(self) -> dict[int, int]:
+        """Latest committed version of each bucket (read from the log once, then tracked)."""
+        if self._versions is None:
             log = self.log()
-            row = None if log is None else log.agg(F.max("version")).first()
-            self._version = int(row[0]) if row and row[0] is not None else 0
-        return self._version
+            latest = [] if log is None else log.select("version", F.explode("buckets").alias("b")).groupBy("b").agg(F.max("version")).collect()
+            self._versions = {int(b): int(v) for b, v in latest}
+        return self._versions
+
+    def current_version(self) -> int:
+        """Latest committed version of the table."""
+        return max(self.bucket_versions().values(), default=0)
 
     def merged_loads(self) -> DataFrame | None:
         """Merged loads as ``load_us``, in epoch microseconds, and ``merged_rows``, the rows they had."""
@@ -89,30 +104,39 @@ class UpsertTarget:
         loads = log.select(F.explode(F.arrays_zip("loads", "sizes")).alias("l"))
         return loads.groupBy(F.col("l.loads").alias("load_us")).agg(F.max("l.sizes").alias("merged_rows"))
 
-    def table(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v == 0 else self.spark.read.parquet(self._data(v))
+    def table(self, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The current rows, of all buckets or the given ones; to be read before the next merge."""
+        versions = self.bucket_versions()
+        paths = [f"{self._data}/version={versions[b]}/bucket={b}" for b in (versions if buckets is None else buckets) if b in versions]
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def merge(self, rows: DataFrame, loads: list[int], sizes: list[int] | None = None) -> int:
-        """Merge typed feed ``rows`` (with file order) covering ``loads``; returns the new version.
+    def merge(self, rows: DataFrame, loads: list[int], sizes: list[int] | None = None) -> list[int]:
+        """Merge typed feed ``rows`` (with file order) covering ``loads``; returns the buckets it rewrote.
 
         ``loads`` are load times in epoch microseconds, exact and free of any
         time zone. ``sizes`` are the rows of each load in the feed; a load whose
-        size is unknown is merged again by the next ``merge_loads``.
+        size is unknown is merged again by the next ``merge_loads``. Versions
+        that this object wrote are removed once newer ones are committed.
         """
-        v = self.current_version()
-        current = self.table()
+        bucket = F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets)).cast("int")
         incoming = rows.select(*UPSERT_COLUMNS, ORDER_COL)
-        merged = latest_wins(incoming if current is None else current.unionByName(incoming))
-        new = v + 1
-        merged.write.mode("overwrite").parquet(self._data(new))
-        entry = self.spark.createDataFrame(
-            [(new, [int(x) for x in loads], sizes or [0] * len(loads))],
-            "version int, loads array<bigint>, sizes array<bigint>",
-        )
-        entry.write.mode("append").parquet(self._log)
-        self._version = new
-        return new
+        touched = sorted(r[0] for r in incoming.select(bucket.alias("b")).distinct().collect())
+        current, new = self.table(touched), self.current_version() + 1
+        if touched:
+            merged = latest_wins(incoming if current is None else current.unionByName(incoming)).withColumn("bucket", bucket)
+            # Rebalancing gives small buckets one file each and deals large ones over several tasks.
+            merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(f"{self._data}/version={new}")
+        listed = {"buckets": (touched, "int"), "loads": (loads, "bigint"), "sizes": (sizes or [0] * len(loads), "bigint")}
+        entry = [F.array(*map(F.lit, values)).cast(f"array<{kind}>").alias(name) for name, (values, kind) in listed.items()]
+        self.spark.range(0, 1, 1, 1).select(F.lit(new).alias("version"), *entry).write.mode("append").parquet(self._log)
+        for b in touched:
+            old = self.bucket_versions().get(b), b
+            if old in self._written:
+                remove_own(self.spark, f"{self._data}/version={old[0]}/bucket={b}")
+                self._written.remove(old)
+            self.bucket_versions()[b] = new
+            self._written.add((new, b))
+        return touched
 
 
 def load_times(rows: DataFrame) -> list[int]:
@@ -148,14 +172,13 @@ def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step
 
     ``feed_with_order`` is the raw feed with its file-order column. Each step
     merges the pending files of one monthly release, or ``loads_per_step`` load
-    times if given, and commits a version; a stop at any point resumes after the last committed step. Versions written earlier in
-    this run are removed once a newer one is committed. Returns the table.
+    times if given, and commits them; a stop at any point resumes after the last
+    committed step. Returns the table.
     """
     spark = target.spark
     typed = typed_feed(feed_with_order)
     sizes = pending_loads(feed_with_order, target)
     todo = list(sizes)
-    written: list[int] = []
     if todo:
         # Type the pending rows once; each step then reads only its own loads.
         load_us = F.unix_micros("loaded_at")
@@ -163,10 +186,7 @@ def merge_loads(feed_with_order: DataFrame, target: UpsertTarget, loads_per_step
     steps = [list(s) for _, s in groupby(todo, release_of)] if loads_per_step is None else batched(todo, loads_per_step)
     for step in steps:
         rows = staged.where(F.col("_load_us").isin(*step)).drop("_load_us")
-        written.append(target.merge(rows, step, [sizes[x] for x in step]))
-        for old in written[:-1]:
-            remove_own(spark, target._data(old))
-        del written[:-1]
+        target.merge(rows, step, [sizes[x] for x in step])
     table = target.table()
     if table is None:
         return spark.createDataFrame([], typed.select(*UPSERT_COLUMNS).schema)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from brute_force import ordered
 
-from panelbeam.plans.cleaning import clean_long_panel
+from panelbeam.plans.cleaning import clean_long_panel, clean_typed
 from panelbeam.sources.tables import parquet_order, read_table
 from panelbeam.streaming.feed import endpoints_of, stream_clean_long_panel, stream_series_endpoints
+from panelbeam.streaming.panel_state import PanelState
 from panelbeam.streaming.upsert import UPSERT_COLUMNS, UpsertTarget, latest_wins, load_times, merge_loads, release_of, typed_feed
 
 
@@ -40,7 +41,7 @@ def test_upsert_equals_one_pass_and_resumes(spark, small_dir):
     part = merge_loads(first_three, UpsertTarget(spark, root), loads_per_step=1)
     assert part.count() > 0
     resumed = UpsertTarget(spark, root)
-    final = merge_loads(feed, resumed, loads_per_step=5)
+    final = merge_loads(feed, resumed, loads_per_step=40)
     want = _one_pass(spark, small_dir)
     assert ordered(final.collect()) == ordered(want.collect())
     version = resumed.current_version()
@@ -80,3 +81,46 @@ def test_each_monthly_release_is_one_commit(spark, small_dir):
     months = [sorted({release_of(x) for x in r["loads"]}) for r in target.log().orderBy("version").collect()]
     assert months == [[m] for m in sorted({release_of(x) for x in last_loads})] and len(months) > 2
     assert final.count() > 0
+
+
+def test_a_small_load_rewrites_only_its_buckets(spark, small_dir):
+    target = UpsertTarget(spark, os.path.join(tempfile.mkdtemp(prefix="panelbeam-up-"), "cells"), buckets=32)
+    rows = typed_feed(read_table(spark, small_dir, "indicator_long", with_order=True))
+    assert len(target.merge(rows, [1])) > 20
+    before = dict(target.bucket_versions())
+    country, code = rows.select("country_name", "indicator_code").first()
+    one = rows.where((F.col("country_name") == country) & (F.col("indicator_code") == code))
+    later = one.withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 9 years")).withColumn("value", F.lit(5.0))
+    (bucket,) = target.merge(later, [2])
+    # A fresh handle reads the same from the log.
+    again = UpsertTarget(spark, target.root, buckets=32)
+    assert again.bucket_versions() == before | {bucket: 2}
+    table = again.table()
+    assert table.count() == latest_wins(rows.select(*UPSERT_COLUMNS, "_ord")).count()
+    assert {r["value"] for r in table.join(one.select("country_name", "indicator_code"), ["country_name", "indicator_code"], "left_semi").collect()} == {5.0}
+
+
+def _typed(spark, rows):
+    """Typed rows of (country, indicator, year, value, position)."""
+    frame = spark.createDataFrame(rows, "country_name string, indicator_code string, year int, value double, at long")
+    return frame.select("country_name", "indicator_code", "year", "value", F.concat("country_name", F.lit("!")).alias("note"), F.col("at").alias("_ord"))
+
+
+def test_late_rows_update_only_what_they_touch(spark):
+    # A has values, B has none and is filled by its cross-section, C only meets them in 2001.
+    start = [("A", "x", 2000, 1.0, 0), ("A", "x", 2001, None, 1), ("B", "x", 2000, None, 2), ("B", "x", 2001, None, 3),
+             ("C", "x", 2001, 9.0, 4), ("C", "x", 2005, None, 5), ("D", "y", 2000, 7.0, 6), ("D", "y", 2001, None, 7)]
+    late = [("A", "x", 2000, 5.0, 8), ("A", "x", 2003, None, 9)]
+    last = [("B", "x", 2003, 2.0, 10), ("E", "y", 2001, None, 11), ("A", "x", 2001, 4.0, -1)]
+    root = tempfile.mkdtemp(prefix="panelbeam-state-")
+    state, seen = PanelState(spark, root), []
+    for i, rows in enumerate([start, late, late, [], last]):
+        # The second batch runs twice, as after a stop before it was recorded.
+        batch = i - (i > 1)
+        state.add(_typed(spark, rows), batch)
+        seen += rows if i != 2 else []
+        want = clean_typed(_typed(spark, seen)).collect()
+        assert ordered(state.clean().select("country_name", "indicator_code", "year", "value", "note").collect()) == ordered(want)
+    clean = spark.read.parquet(f"{root}/clean")
+    assert {r[0] for r in clean.where("batch = 1").select("country_name").collect()} == {"A", "B"}
+    assert clean.where("batch = 2").isEmpty()
