@@ -58,6 +58,20 @@ def test_state_remembers_earlier_arrivals(spark):
     assert state[b"b"]["group_size"] == 1
 
 
+def test_later_calls_compare_with_earlier_texts(spark, odd_rows):
+    weak = lambda text: F.concat(F.lit("0"), F.substring(F.sha2(text, 256), 1, 1))
+    calls = [odd_rows[:8], [], odd_rows[8:], [(2, "one"), (99, "x" * 30_000), (98, "new")]]
+    for digest in ({}, {"digest": weak}):
+        state, rows = new_folder(spark, "kept state"), []
+        for call in calls:
+            rows += call
+            frame = spark.createDataFrame(call, "doc_id long, text string")
+            want = expected_copies(rows)
+            for i, t in rows[: len(rows) - len(call)]:
+                want.remove(next(w for w in want if w[0] == i and w[4] == hashlib.sha256(plain_text(t).encode()).hexdigest()))
+            assert sorted(map(tuple, exact_duplicates(frame, state=state, **digest).collect()), key=str) == want
+
+
 def plain_fingerprint(text):
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:

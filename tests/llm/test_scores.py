@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -109,6 +110,21 @@ def test_pipeline_keeps_one_clean_copy(spark, small_dir):
     assert kept and len({near[i] for i in kept}) == len(kept)
 
 
+def test_stages_take_odd_documents(spark, small_dir, odd_docs, no_docs, odd_rows):
+    import corpus_pipeline
+
+    # Columns named like those that the stages make themselves.
+    clashing = odd_docs.select("*", F.lit("a").alias("toxicity"), F.lit("b").alias("_ord"), F.lit("c").alias("mix_epoch"), F.lit("d").alias("document"))
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, no_docs, small_dir).isEmpty()
+        kept = stage(spark, clashing, small_dir)
+        if name != "packing":
+            assert kept.columns == clashing.columns and {r["_ord"] for r in kept.collect()} == {"b"}
+        if name == "exact_dedup":
+            texts = [" ".join(re.split("[\x20\x09-\x0d]+", r["text"] or "")) for r in kept.collect()]
+            assert len(texts) == len(set(texts)) == len({" ".join(re.split("[\x20\x09-\x0d]+", t or "")) for _, t in odd_rows})
+
+
 def test_a_mix_can_be_mixed_again(spark):
     docs = spark.createDataFrame([(i, f"text {i}", i % 2, i, i) for i in range(40)], "doc_id long, text string, mix_stop int, mix_epochs int, row_key long")
     levels, words = {"kind": F.col("mix_stop").cast("string")}, F.size(F.split("text", " ")).cast("long")
