@@ -2,17 +2,21 @@
 
 Each stage takes the documents that its predecessor kept and returns those that
 go on; the last returns packed sequences. ``run`` applies them in order and
-stores what lies between as Parquet in the shared folder.
+stores what lies between as Parquet in the shared folder. Every stage takes an
+empty table, null and very long texts, repeated rows and further columns of any
+name; a null text is treated like an empty one.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelbeam.llm import exact_dedup, jobs, packing, simhash
 from panelbeam.llm.storage import new_folder
 from panelbeam.session import materialize
+from panelbeam.sources.tables import ORDER_COL, with_parquet_order
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,27 +26,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.scored_documents(whole, labels).where(F.col("toxicity") < jobs.TOXIC).select("document.*")
 
 
-def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """``docs`` without the ids that ``decided`` (``doc_id``, ``kept``) drops.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``document`` (all columns), ``text`` and ``_ord``, a number that tells apart even equal rows without an id."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = materialize(docs, "documents")
+    return with_parquet_order(docs.select(F.struct(*docs.columns).alias("document"), "text"))
 
-    Rows that share an id stay if one of them is kept, and identical ones are
-    merged. Rows without an id can't be told apart by it and stay.
-    """
-    dropped = decided.where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    dropped = materialize(dropped, "decisions")
-    rest = docs.join(dropped.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    return rest if dropped.where("n > 1").isEmpty() else rest.dropDuplicates(["doc_id", "text"])
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose number isn't the ``doc_id`` of a ``dropped`` row."""
+    dropped = materialize(dropped.select(F.col("doc_id").alias(ORDER_COL)), "dropped")
+    return numbered.join(dropped, ORDER_COL, "left_anti").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs))
+    """The first document of each group with equal texts; null and empty texts are equal."""
+    numbered = _numbered(docs)
+    return _without(numbered, exact_dedup.exact_duplicates(numbered, id_col=ORDER_COL).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return _keep(docs, groups.select("doc_id", F.expr("doc_id <=> component_id").alias("kept")))
+    """The first document of each near-duplicate group; texts without words form one group."""
+    numbered = _numbered(docs)
+    return _without(numbered, simhash.near_duplicates(numbered, id_col=ORDER_COL).where("doc_id <> component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
