@@ -87,8 +87,13 @@ def _typed_long(spark: SparkSession, d: str) -> DataFrame:
     return cl.typed_long_panel(_long(spark, d, order=True))
 
 
+def _clean_rows(spark: SparkSession, d: str) -> rs.WidePanel:
+    """The clean panel with all years of a series on one row."""
+    return cp.clean_wide_rows(_wide(spark, d, order=True))
+
+
 def _summary_all(spark: SparkSession, d: str) -> DataFrame:
-    return gr.growth_summary(clean_wide_panel(spark, d), EDUCATION, CATALOGUE)
+    return gr.growth_summary(_clean_rows(spark, d), EDUCATION, CATALOGUE)
 
 
 # Cleaning and imputation -----------------------------------------------------
