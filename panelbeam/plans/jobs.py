@@ -252,7 +252,7 @@ def align_on_keys(spark: SparkSession, d: str) -> DataFrame:
 
 def absolute_growth(spark: SparkSession, d: str) -> DataFrame:
     """Series endpoints with last minus first value."""
-    ends = gr.series_endpoints(clean_wide_panel(spark, d))
+    ends = gr.series_endpoints(_clean_rows(spark, d))
     return gr.add_growth(ends).drop("pct_growth")
 
 

@@ -60,6 +60,7 @@ def test_narrowed_median_equals_exact_median(spark, max_block):
 BY_ROWS = [
     "clean_wide_panel",
     "growth_ranking_all_indicators",
+    "absolute_growth",
 ]
 
 
