@@ -238,7 +238,7 @@ def series_endpoints(spark: SparkSession, d: str) -> DataFrame:
 
 def align_on_keys(spark: SparkSession, d: str) -> DataFrame:
     """First-year and last-year rows put side by side by a full outer join."""
-    ends = gr.endpoint_rows(clean_wide_panel(spark, d))
+    ends = gr.endpoint_rows(_clean_rows(spark, d))
     first = ends.where("is_first").select(
         *EDUCATION.series, F.col("year").alias("first_period"), F.col("value").alias("first_value")
     )

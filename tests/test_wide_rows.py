@@ -61,6 +61,7 @@ BY_ROWS = [
     "clean_wide_panel",
     "growth_ranking_all_indicators",
     "absolute_growth",
+    "align_on_keys",
 ]
 
 
