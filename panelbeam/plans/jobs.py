@@ -461,7 +461,7 @@ def series_fill_profile(spark: SparkSession, d: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, d: str) -> DataFrame:
     """Every unpivoted cell cleaning discards, with its reason, stored as a quarantine table."""
-    rejects = qa.cleaning_rejects(cl.unpivot_typed(_wide(spark, d, order=True)))
+    rejects = qa.cleaning_rejects(wd.typed_rows(_wide(spark, d, order=True), texts=True))
     dst = job_dir(spark, "cleaning_rejects", d)
     rejects.write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)

@@ -62,6 +62,7 @@ BY_ROWS = [
     "growth_ranking_all_indicators",
     "absolute_growth",
     "align_on_keys",
+    "cleaning_rejects",
 ]
 
 
