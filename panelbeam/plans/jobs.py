@@ -32,6 +32,7 @@ from panelbeam.operators import releases as re
 from panelbeam.operators import reshape as rs
 from panelbeam.operators import revisions as rv
 from panelbeam.operators import synthetic as sy
+from panelbeam.operators import wide as wd
 from panelbeam.operators.order_stats import exact_median
 from panelbeam.plans import cleaning as cp
 from panelbeam.plans import commentary as cm
@@ -92,6 +93,11 @@ def _clean_rows(spark: SparkSession, d: str) -> rs.WidePanel:
     return cp.clean_wide_rows(_wide(spark, d, order=True))
 
 
+def _typed_rows(spark: SparkSession, d: str) -> rs.WidePanel:
+    """The typed wide panel before any fill, with all years of a row side by side."""
+    return wd.keyed(wd.typed_rows(_wide(spark, d, order=True)))
+
+
 def _summary_all(spark: SparkSession, d: str) -> DataFrame:
     return gr.growth_summary(_clean_rows(spark, d), EDUCATION, CATALOGUE)
 
@@ -148,9 +154,9 @@ def series_medians(spark: SparkSession, d: str) -> DataFrame:
 
 def cross_section_medians(spark: SparkSession, d: str) -> DataFrame:
     """Step-B donors: exact median per indicator and year after step A."""
-    rows = im.impute_series_median(_typed_wide(spark, d).select(*TYPED))
-    groups = rows.select(*EDUCATION.cross_section).distinct()
-    med = exact_median(rows, EDUCATION.cross_section, "value")
+    rows = im.impute_series_median(_typed_rows(spark, d))
+    groups = rows.cells("indicator_code").select(*EDUCATION.cross_section).distinct()
+    med = wd.cross_section_medians(rows)
     return groups.join(med, EDUCATION.cross_section, "left").select(
         *EDUCATION.cross_section,
         F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values"),

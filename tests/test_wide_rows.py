@@ -63,6 +63,7 @@ BY_ROWS = [
     "absolute_growth",
     "align_on_keys",
     "cleaning_rejects",
+    "cross_section_medians",
 ]
 
 
