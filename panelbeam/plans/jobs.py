@@ -132,7 +132,7 @@ def impute_cross_section_median(spark: SparkSession, d: str) -> DataFrame:
 
 def fill_gaps(spark: SparkSession, d: str) -> DataFrame:
     """Both median steps, then drop rows neither could fill; duplicates remain."""
-    return im.fill_gaps(_typed_wide(spark, d).select(*TYPED))
+    return im.fill_gaps(_typed_rows(spark, d))
 
 
 def dedup_keep_first(spark: SparkSession, d: str) -> DataFrame:

@@ -64,6 +64,7 @@ BY_ROWS = [
     "align_on_keys",
     "cleaning_rejects",
     "cross_section_medians",
+    "fill_gaps",
 ]
 
 
