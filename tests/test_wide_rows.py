@@ -65,6 +65,7 @@ BY_ROWS = [
     "cleaning_rejects",
     "cross_section_medians",
     "fill_gaps",
+    "percent_growth",
 ]
 
 
