@@ -229,7 +229,7 @@ def pivot_periods(spark: SparkSession, d: str) -> DataFrame:
 
 def period_bounds(spark: SparkSession, d: str) -> DataFrame:
     """Clean rows with their series' first and last year."""
-    return gr.period_bounds(clean_wide_panel(spark, d))
+    return gr.period_bounds(_clean_rows(spark, d))
 
 
 def endpoint_rows(spark: SparkSession, d: str) -> DataFrame:

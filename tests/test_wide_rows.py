@@ -66,6 +66,7 @@ BY_ROWS = [
     "cross_section_medians",
     "fill_gaps",
     "percent_growth",
+    "period_bounds",
 ]
 
 
