@@ -221,7 +221,7 @@ def cast_period(spark: SparkSession, d: str) -> DataFrame:
 def pivot_periods(spark: SparkSession, d: str) -> DataFrame:
     """Clean panel laid out wide again, one double column per year of the extract."""
     periods = [rs.period_of(c) for c in rs.period_columns(_wide(spark, d))]
-    return rs.pivot_periods(clean_wide_panel(spark, d), ID_COLUMNS, "year", "value", periods)
+    return rs.pivot_periods(_clean_rows(spark, d), ID_COLUMNS, "year", "value", periods)
 
 
 # Growth ----------------------------------------------------------------------

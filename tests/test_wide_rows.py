@@ -67,6 +67,7 @@ BY_ROWS = [
     "fill_gaps",
     "percent_growth",
     "period_bounds",
+    "pivot_periods",
 ]
 
 
