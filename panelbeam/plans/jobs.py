@@ -239,7 +239,7 @@ def endpoint_rows(spark: SparkSession, d: str) -> DataFrame:
 
 def series_endpoints(spark: SparkSession, d: str) -> DataFrame:
     """First and last year and value of every clean series."""
-    return gr.series_endpoints(clean_wide_panel(spark, d))
+    return gr.series_endpoints(_clean_rows(spark, d))
 
 
 def align_on_keys(spark: SparkSession, d: str) -> DataFrame:

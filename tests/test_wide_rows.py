@@ -68,6 +68,7 @@ BY_ROWS = [
     "percent_growth",
     "period_bounds",
     "pivot_periods",
+    "series_endpoints",
 ]
 
 
