@@ -460,9 +460,7 @@ def entity_fill_report(spark: SparkSession, d: str) -> DataFrame:
 
 def series_fill_profile(spark: SparkSession, d: str) -> DataFrame:
     """Fill counts per series and whether its growth endpoints were observed."""
-    typed = _typed_wide(spark, d)
-    tracked = cp.clean_typed(typed, EDUCATION, ORDER_COL, track="_fill")
-    return qa.series_fill_profile(typed.select(*TYPED), tracked)
+    return qa.series_fill_profile(_typed_rows(spark, d))
 
 
 def cleaning_rejects(spark: SparkSession, d: str) -> DataFrame:

@@ -69,6 +69,7 @@ BY_ROWS = [
     "period_bounds",
     "pivot_periods",
     "series_endpoints",
+    "series_fill_profile",
 ]
 
 
