@@ -278,7 +278,7 @@ def rank_within(spark: SparkSession, d: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, d: str) -> DataFrame:
     """Clean panel ordered by indicator, country and year."""
-    return gr.sort_rows(clean_wide_panel(spark, d), ["indicator_code", "country_name", "year"])
+    return gr.sort_rows(_clean_rows(spark, d), ["indicator_code", "country_name", "year"])
 
 
 def _clean_catalogue(spark: SparkSession, d: str, null_text: str | None = None) -> DataFrame:

@@ -70,6 +70,7 @@ BY_ROWS = [
     "pivot_periods",
     "series_endpoints",
     "series_fill_profile",
+    "sort_rows",
 ]
 
 
