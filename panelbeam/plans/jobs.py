@@ -455,7 +455,7 @@ def entity_fill_report(spark: SparkSession, d: str) -> DataFrame:
     Shows which entities' figures rest mostly on imputed values before their
     growth is read as real change.
     """
-    return qa.gap_fill_report(_typed_wide(spark, d).select(*TYPED), EDUCATION, ["country_name"])
+    return qa.gap_fill_report(_typed_rows(spark, d), EDUCATION, ["country_name"])
 
 
 def series_fill_profile(spark: SparkSession, d: str) -> DataFrame:

@@ -71,6 +71,7 @@ BY_ROWS = [
     "series_endpoints",
     "series_fill_profile",
     "sort_rows",
+    "entity_fill_report",
 ]
 
 
