@@ -234,7 +234,7 @@ def period_bounds(spark: SparkSession, d: str) -> DataFrame:
 
 def endpoint_rows(spark: SparkSession, d: str) -> DataFrame:
     """Clean rows at their series' first or last year, flagged."""
-    return gr.endpoint_rows(clean_wide_panel(spark, d))
+    return gr.endpoint_rows(_clean_rows(spark, d))
 
 
 def series_endpoints(spark: SparkSession, d: str) -> DataFrame:

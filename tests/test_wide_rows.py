@@ -72,6 +72,7 @@ BY_ROWS = [
     "series_fill_profile",
     "sort_rows",
     "entity_fill_report",
+    "endpoint_rows",
 ]
 
 
