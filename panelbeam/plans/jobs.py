@@ -446,7 +446,7 @@ def release_revision_report(spark: SparkSession, d: str) -> DataFrame:
 
 def gap_fill_report(spark: SparkSession, d: str) -> DataFrame:
     """Cells observed, filled by each median step and dropped, per indicator and year."""
-    return qa.gap_fill_report(_typed_wide(spark, d).select(*TYPED))
+    return qa.gap_fill_report(_typed_rows(spark, d))
 
 
 def entity_fill_report(spark: SparkSession, d: str) -> DataFrame:

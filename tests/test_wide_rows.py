@@ -73,6 +73,7 @@ BY_ROWS = [
     "sort_rows",
     "entity_fill_report",
     "endpoint_rows",
+    "gap_fill_report",
 ]
 
 
