@@ -127,7 +127,7 @@ def impute_series_median(spark: SparkSession, d: str) -> DataFrame:
 
 def impute_cross_section_median(spark: SparkSession, d: str) -> DataFrame:
     """Step B after step A: remaining nulls take the indicator-year median."""
-    return im.impute_cross_section_median(im.impute_series_median(_typed_wide(spark, d).select(*TYPED)))
+    return im.impute_cross_section_median(im.impute_series_median(_typed_rows(spark, d))).cells(*ID_COLUMNS)
 
 
 def fill_gaps(spark: SparkSession, d: str) -> DataFrame:

@@ -74,6 +74,7 @@ BY_ROWS = [
     "entity_fill_report",
     "endpoint_rows",
     "gap_fill_report",
+    "impute_cross_section_median",
 ]
 
 
