@@ -122,7 +122,7 @@ def clean_wide_panel_literal_nulls(spark: SparkSession, d: str) -> DataFrame:
 
 def impute_series_median(spark: SparkSession, d: str) -> DataFrame:
     """Step A over every typed row: null values take their series median."""
-    return im.impute_series_median(_typed_wide(spark, d).select(*TYPED))
+    return im.impute_series_median(_typed_rows(spark, d)).cells(*ID_COLUMNS)
 
 
 def impute_cross_section_median(spark: SparkSession, d: str) -> DataFrame:

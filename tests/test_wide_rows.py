@@ -75,6 +75,7 @@ BY_ROWS = [
     "endpoint_rows",
     "gap_fill_report",
     "impute_cross_section_median",
+    "impute_series_median",
 ]
 
 
