@@ -166,7 +166,7 @@ def cross_section_medians(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_cross_section_median(spark: SparkSession, d: str) -> DataFrame:
     """Sketch-based median per indicator and year after step A, with exact counts."""
-    rows = im.impute_series_median(_typed_wide(spark, d).select(*TYPED))
+    rows = im.impute_series_median(_typed_rows(spark, d)).cells("indicator_code")
     return ap.approx_medians(rows, EDUCATION.cross_section, "value", out="approx_median")
 
 

@@ -76,6 +76,7 @@ BY_ROWS = [
     "gap_fill_report",
     "impute_cross_section_median",
     "impute_series_median",
+    "approx_cross_section_median",
 ]
 
 
