@@ -62,7 +62,7 @@ EARLIER_RELEASE = datetime(2018, 1, 1, tzinfo=timezone.utc)
 
 # Layout version of stored job state; a change of stored format bumps it so
 # that reruns start fresh instead of resuming state they cannot read.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:

@@ -1,9 +1,12 @@
 """Merge loads of the release feed into a keyed cell table: the latest load wins.
 
-The target is split into buckets by a hash of the series. Merging writes new
-versions of the buckets that the load touches and then a log entry naming them
-and the loads it covers; a version without a log entry (a stop between the two
-writes) is ignored and rewritten. Nothing is replaced in place, since Spark's
+The target is split into buckets by a hash of the series. Merging writes the
+changed cells of the buckets that the load touches as a new version and then a
+log entry naming them and the loads it covers; a version without a log entry (a
+stop between the two writes) is ignored and rewritten. Reading takes the latest
+row of each cell over all versions of a bucket, so a merge costs as much as its
+load and not as much as the table. A bucket with many versions is written anew as
+one. Nothing is replaced in place, since Spark's
 partition overwrite removes a partition before its successor is there. Restarting
 reads the log, skips every load whose rows are all merged and continues. Because
 "latest wins" only compares (loaded_at, file order), merging a load twice
@@ -61,14 +64,16 @@ def typed_feed(raw_feed: DataFrame) -> DataFrame:
 class UpsertTarget:
     """A keyed table under ``root``, in buckets with versions, and a log of merged loads.
 
-    ``buckets`` are rewritten separately. More of them save work when loads touch
+    ``buckets`` are written separately. More of them save work when loads touch
     few series and cost a file each otherwise; a stored table keeps its number.
+    A bucket is written anew as a whole once it has ``most_versions``.
     """
 
     spark: SparkSession
     root: str
     buckets: int = 8
-    _versions: dict[int, int] | None = None
+    most_versions: int = 64
+    _versions: dict[int, list[int]] | None = None
     _written: set[tuple[int, int]] = field(default_factory=set)
 
     @property
@@ -84,14 +89,24 @@ class UpsertTarget:
             return None
         return self.spark.read.parquet(self._log)
 
-    def bucket_versions(self) -> dict[int, int]:
-        """Latest committed version of each bucket (read from the log once, then tracked)."""
+    def _current(self) -> dict[int, list[int]]:
+        """Committed versions that make up each bucket, oldest first (read from the log once, then tracked)."""
         if self._versions is None:
+            self._versions = {}
             log = self.log()
-            latest = [] if log is None else log.select("version", F.explode("buckets").alias("b")).groupBy("b").agg(F.max("version")).collect()
-            self._versions = {int(b): int(v) for b, v in latest}
+            entries = [] if log is None else log.select("version", "buckets", "whole").orderBy("version").collect()
+            for version, buckets, whole in entries:
+                self._add_version(version, buckets, whole)
         return self._versions
 
+    def _add_version(self, version: int, buckets: list[int], whole: list[int]) -> None:
+        for b in buckets:
+            self._versions[b] = [*([] if b in whole else self._versions.get(b, [])), version]
+
+    def bucket_versions(self) -> dict[int, int]:
+        """Latest committed version of each bucket."""
+        return {b: versions[-1] for b, versions in self._current().items()}
+
     def current_version(self) -> int:
         """Latest committed version of the table."""
         return max(self.bucket_versions().values(), default=0)
@@ -106,36 +121,43 @@ class UpsertTarget:
 
     def table(self, buckets: Iterable[int] | None = None) -> DataFrame | None:
         """The current rows, of all buckets or the given ones; to be read before the next merge."""
-        versions = self.bucket_versions()
-        paths = [f"{self._data}/version={versions[b]}/bucket={b}" for b in (versions if buckets is None else buckets) if b in versions]
-        return self.spark.read.parquet(*paths) if paths else None
+        current = self._current()
+        chosen = [b for b in (current if buckets is None else buckets) if b in current]
+        paths = [f"{self._data}/version={v}/bucket={b}" for b in chosen for v in current[b]]
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        return rows if len(paths) == len(chosen) else latest_wins(rows)
 
     def merge(self, rows: DataFrame, loads: list[int], sizes: list[int] | None = None) -> list[int]:
-        """Merge typed feed ``rows`` (with file order) covering ``loads``; returns the buckets it rewrote.
+        """Merge typed feed ``rows`` (with file order) covering ``loads``; returns the buckets it touched.
 
         ``loads`` are load times in epoch microseconds, exact and free of any
         time zone. ``sizes`` are the rows of each load in the feed; a load whose
         size is unknown is merged again by the next ``merge_loads``. Versions
-        that this object wrote are removed once newer ones are committed.
+        that this object wrote are removed once a whole bucket takes their place.
         """
         bucket = F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets)).cast("int")
         incoming = rows.select(*UPSERT_COLUMNS, ORDER_COL)
         touched = sorted(r[0] for r in incoming.select(bucket.alias("b")).distinct().collect())
-        current, new = self.table(touched), self.current_version() + 1
+        before = {b: self._current().get(b, []) for b in touched}
+        whole = [b for b in touched if len(before[b]) >= self.most_versions]
+        earlier, new = self.table(whole), self.current_version() + 1
         if touched:
-            merged = latest_wins(incoming if current is None else current.unionByName(incoming)).withColumn("bucket", bucket)
+            merged = latest_wins(incoming if earlier is None else earlier.unionByName(incoming)).withColumn("bucket", bucket)
             # Rebalancing gives small buckets one file each and deals large ones over several tasks.
             merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(f"{self._data}/version={new}")
-        listed = {"buckets": (touched, "int"), "loads": (loads, "bigint"), "sizes": (sizes or [0] * len(loads), "bigint")}
+        listed = {
+            "buckets": (touched, "int"), "whole": (whole, "int"),
+            "loads": (loads, "bigint"), "sizes": (sizes or [0] * len(loads), "bigint"),
+        }
         entry = [F.array(*map(F.lit, values)).cast(f"array<{kind}>").alias(name) for name, (values, kind) in listed.items()]
         self.spark.range(0, 1, 1, 1).select(F.lit(new).alias("version"), *entry).write.mode("append").parquet(self._log)
-        for b in touched:
-            old = self.bucket_versions().get(b), b
-            if old in self._written:
-                remove_own(self.spark, f"{self._data}/version={old[0]}/bucket={b}")
-                self._written.remove(old)
-            self.bucket_versions()[b] = new
-            self._written.add((new, b))
+        self._add_version(new, touched, whole)
+        self._written |= {(new, b) for b in touched}
+        for old in {(v, b) for b in whole for v in before[b]} & self._written:
+            remove_own(self.spark, f"{self._data}/version={old[0]}/bucket={old[1]}")
+            self._written.remove(old)
         return touched
 
 

@@ -100,6 +100,20 @@ def test_a_small_load_rewrites_only_its_buckets(spark, small_dir):
     assert {r["value"] for r in table.join(one.select("country_name", "indicator_code"), ["country_name", "indicator_code"], "left_semi").collect()} == {5.0}
 
 
+def test_a_merge_writes_its_load_and_not_the_whole_table(spark):
+    target = UpsertTarget(spark, os.path.join(tempfile.mkdtemp(prefix="panelbeam-up-"), "cells"), buckets=1, most_versions=3)
+    for i in range(5):
+        cells = spark.createDataFrame([("A", 2000 + i, float(i)), ("B", 2000, float(i))], "country_name string, year int, value double")
+        others = ["'x' indicator_code", "'' country_code", "'' indicator_name", "'' source", f"timestamp_seconds({i}) loaded_at", f"{i}L _ord"]
+        target.merge(cells.selectExpr("*", *others), [i])
+    # The fourth merge found three versions and wrote one for all; the fifth added only its own cells.
+    assert [spark.read.parquet(f"{target.root}/data/version={v}").count() for v in (4, 5)] == [5, 2]
+    assert {f for f in os.listdir(f"{target.root}/data/version=1") if f.startswith("bucket")} == set()
+    for handle in (target, UpsertTarget(spark, target.root, buckets=1)):
+        got = {(r["country_name"], r["year"]): r["value"] for r in handle.table().collect()}
+        assert got == {("A", 2000 + i): float(i) for i in range(5)} | {("B", 2000): 4.0} and handle.table().count() == 6
+
+
 def _typed(spark, rows):
     """Typed rows of (country, indicator, year, value, position)."""
     frame = spark.createDataFrame(rows, "country_name string, indicator_code string, year int, value double, at long")
