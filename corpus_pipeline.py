@@ -9,6 +9,9 @@ name; a null text is treated like an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,23 @@ from panelbeam.llm.storage import new_folder
 from panelbeam.session import materialize
 from panelbeam.sources.tables import ORDER_COL, with_parquet_order
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Bytes of documents that Spark hands to a Python worker at once. Both sides hold a batch several times over.
+BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with small batches between Spark and Python; the session keeps them, as the result is read later."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -41,23 +60,27 @@ def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
     return numbered.join(dropped, ORDER_COL, "left_anti").select("document.*")
 
 
+@_in_small_batches
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group with equal texts; null and empty texts are equal."""
     numbered = _numbered(docs)
     return _without(numbered, exact_dedup.exact_duplicates(numbered, id_col=ORDER_COL).where("not kept"))
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each near-duplicate group; texts without words form one group."""
     numbered = _numbered(docs)
     return _without(numbered, simhash.near_duplicates(numbered, id_col=ORDER_COL).where("doc_id <> component_id"))
 
 
+@_in_small_batches
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents by target weights; one that several epochs read appears once for each."""
     return jobs.mix_documents(docs).select(*docs.columns)
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of at most 2048 tokens."""
     return packing.pack_documents(docs, jobs.tokenizer_path())

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,18 @@ def test_a_mix_can_be_mixed_again(spark):
     again = mixture.mix_sources(mixed, levels, words, {})
     assert again.columns == mixed.columns == [*docs.columns, "mix_epoch"]
     assert {r["doc_id"] % 2 == r["mix_stop"] for r in again.collect()} == {True}
+
+
+def test_stages_hand_texts_to_python_in_small_batches(spark):
+    import corpus_pipeline
+
+    # Texts made up for the test, 20 MB in all.
+    docs = spark.range(200, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    corpus_pipeline.pack(spark, docs, "")
+    assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5_000_000
