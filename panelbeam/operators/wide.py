@@ -85,20 +85,18 @@ def _repeated(panel: WidePanel) -> DataFrame:
 
 
 def fill_from_series(panel: WidePanel) -> WidePanel:
-    """Step A on rows that have a name, a code and a file order; the result is stored.
+    """Step A on rows that have a name, a code and a file order; the rows and their medians are stored.
 
     ``_observed`` keeps the values from before, and ``_kept`` is true on the first row of each series.
     """
     joined = lookup_join(panel.rows, _repeated(panel), panel.spec.series)
     alone = F.col("_first").isNull()
     median = F.when(alone, _row_median()).otherwise(F.col("_shared"))
-    # The median is an array of its own, so that it is found once for a row and not once for each gap.
-    filled = F.flatten(F.transform(F.array(median), lambda m: F.transform(VALUES, lambda v: F.coalesce(v, m))))
-    rows = joined.withColumns(
-        {"_observed": F.col(VALUES), "_kept": alone | (F.col("_first") == F.col(ORDER_COL)), "_filled": filled}
-    )
-    rows = rows.drop("_first", "_shared", VALUES).withColumnRenamed("_filled", VALUES)
-    return replace(panel, rows=materialize(rows, "series-filled"))
+    rows = joined.withColumns({"_kept": alone | (F.col("_first") == F.col(ORDER_COL)), "_median": median})
+    # Stored without the filled values, which take as much room as the observed ones and follow from the median.
+    stored = materialize(rows.drop("_first", "_shared"), "series-medians").withColumn("_observed", F.col(VALUES))
+    filled = F.transform(VALUES, lambda v: F.coalesce(v, F.col("_median")))
+    return replace(panel, rows=stored.withColumn(VALUES, filled).drop("_median"))
 
 
 def cross_section_medians(panel: WidePanel) -> DataFrame:

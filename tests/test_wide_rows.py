@@ -41,6 +41,14 @@ def stored_rows(spark, run) -> int:
     return max(spark.read.parquet(p).count() for p in set(glob.glob(pattern)) - before)
 
 
+def test_filled_values_are_not_stored_beside_observed_ones(spark, extract):
+    pattern = f"{checkpoint_dir(spark).removeprefix('file:')}/panelbeam-*"
+    before = set(glob.glob(pattern))
+    jobs.growth_ranking_all_indicators(spark, extract).collect()
+    stored = [spark.read.parquet(p).dtypes for p in set(glob.glob(pattern)) - before]
+    assert max(sum(kind == "array<double>" for _, kind in columns) for columns in stored) == 1
+
+
 @pytest.mark.parametrize("null_text", [None, "nan"])
 def test_cleaning_by_rows_equals_cleaning_by_cells(spark, extract, null_text):
     raw = read_table(spark, extract, "indicator_wide", with_order=True)
