@@ -39,6 +39,24 @@ def test_scan_reads_text_and_tokens(spark):
     assert all(v is None for v in rows[2].asDict().values())
 
 
+def test_files_with_line_breaks_in_fields_are_split(spark):
+    # Made-up notes with line breaks, blank lines, commas and quotes; some are longer than a split.
+    notes = ["plain", 'a\n"b",\n\nc', "", '"', '",\n"', "long\n" * 900, 'x","y\n']
+    rows = [(f"n{i}", notes[i % len(notes)]) for i in range(400)]
+    path = _write("\ufeffid,note,more\n" + "".join(f'{i},"{n.replace(chr(34), chr(34) * 2)}",\n' for i, n in rows))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        found = csv_scan(spark, path, with_order=True)
+        assert found.rdd.getNumPartitions() > 50
+        assert [(r["id"], r["note"] or "", r["more"]) for r in found.orderBy("_ord").collect()] == [(*r, None) for r in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    # A quote inside an unquoted field is text, whatever the line breaks of other fields.
+    odd = csv_scan(spark, _write('id,note\n1,5" pipe\n2,"two\nlines"\n3,6"\n')).collect()
+    assert [tuple(r) for r in odd] == [("1", '5" pipe'), ("2", "two\nlines"), ("3", '6"')]
+
+
 def test_scan_errors(spark):
     with pytest.raises(ValueError):
         csv_scan(spark, _write("a,2010,2010\nx,1,2\n"))
